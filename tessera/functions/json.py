@@ -43,7 +43,6 @@ def json_kind(x: Column) -> Column:
     return (
         F.when(x.isNull(), F.lit(None))
         .when(t.isin(*_INTEGER_TYPES), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "decimal")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
