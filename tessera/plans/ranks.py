@@ -17,8 +17,14 @@ from tessera.functions.text import full_name
 from tessera.operators.sequence import ntile, ordered_scan, percent_rank
 from tessera.sources.tables import read_table
 
-GPA_DESC = [F.col("gpa").desc_nulls_last(), F.col("student_id").asc()]
-GPA_ASC = [F.col("gpa").asc_nulls_first(), F.col("student_id").asc()]
+def gpa_desc() -> list:
+    """GPA from high to low, NULL last, ties by student id."""
+    return [F.col("gpa").desc_nulls_last(), F.col("student_id").asc()]
+
+
+def gpa_asc() -> list:
+    """GPA from low to high, NULL first, ties by student id."""
+    return [F.col("gpa").asc_nulls_first(), F.col("student_id").asc()]
 
 
 def _students(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -27,7 +33,7 @@ def _students(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 def gpa_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, rank and dense rank by GPA within each department."""
-    scan = ordered_scan(_students(spark, data_dir, "student_id", "dept_id", "gpa"), GPA_DESC,
+    scan = ordered_scan(_students(spark, data_dir, "student_id", "dept_id", "gpa"), gpa_desc(),
                         group_by=["dept_id"], tie_by=["gpa"])
     return scan.select(
         "student_id", "dept_id", "gpa",
@@ -48,7 +54,7 @@ FROM student
 
 def gpa_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row number, rank and dense rank of every student by GPA (NULL first)."""
-    scan = ordered_scan(_students(spark, data_dir, "student_id", "gpa"), GPA_ASC, tie_by=["gpa"])
+    scan = ordered_scan(_students(spark, data_dir, "student_id", "gpa"), gpa_asc(), tie_by=["gpa"])
     return scan.select(
         "student_id", "gpa",
         F.col("row_in_group").alias("row_num"),
@@ -68,7 +74,7 @@ CURVE = ((1, "A+"), (3, "A"), (5, "B"), (7, "C"))
 
 def gpa_deciles(spark: SparkSession, data_dir: str, tiles: int = 10) -> DataFrame:
     """Equal-count tiles by GPA (descending) and a curved grade per tile."""
-    scan = ordered_scan(_students(spark, data_dir, "student_id", "gpa"), GPA_DESC)
+    scan = ordered_scan(_students(spark, data_dir, "student_id", "gpa"), gpa_desc())
     decile = ntile(F.col("row_in_group"), F.col("group_rows"), tiles)
     curved = None
     for top, label in CURVE:
@@ -85,7 +91,7 @@ FROM (SELECT student_id, gpa, ntile(10) OVER (ORDER BY gpa DESC NULLS LAST, stud
 
 def gpa_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent rank of each GPA among all students (NULL first)."""
-    scan = ordered_scan(_students(spark, data_dir, "student_id", "gpa"), GPA_ASC, tie_by=["gpa"])
+    scan = ordered_scan(_students(spark, data_dir, "student_id", "gpa"), gpa_asc(), tie_by=["gpa"])
     return scan.select("student_id", "gpa", percent_rank(F.col("rank_in_group"), F.col("group_rows")).alias("pct_rank"))
 
 
@@ -130,7 +136,7 @@ FROM student WINDOW w AS (PARTITION BY dept_id)
 def student_rank_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label students by position in their department."""
     s = _students(spark, data_dir, "student_id", "dept_id", "gpa").where(F.col("dept_id").isNotNull())
-    scan = ordered_scan(s, GPA_DESC, group_by=["dept_id"])
+    scan = ordered_scan(s, gpa_desc(), group_by=["dept_id"])
     pos, size = F.col("row_in_group"), F.col("group_rows")
     category = (
         F.when(pos == 1, "Top Student")
@@ -190,13 +196,13 @@ def student_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _class_rows(spark, data_dir).select(
         "student_id", full_name().alias("student_name"), "dept_name", "dept_id", "gpa"
     )
-    s1 = ordered_scan(rows, GPA_DESC, tie_by=["gpa"]).select(
+    s1 = ordered_scan(rows, gpa_desc(), tie_by=["gpa"]).select(
         "student_id", "student_name", "dept_name", "dept_id", "gpa", F.col("rank_in_group").alias("class_rank")
     )
-    s2 = ordered_scan(s1, GPA_DESC, group_by=["dept_id"], tie_by=["gpa"]).select(
+    s2 = ordered_scan(s1, gpa_desc(), group_by=["dept_id"], tie_by=["gpa"]).select(
         *s1.columns, F.col("rank_in_group").alias("dept_rank")
     )
-    s3 = ordered_scan(s2, GPA_ASC, tie_by=["gpa"])
+    s3 = ordered_scan(s2, gpa_asc(), tie_by=["gpa"])
     pct = round_half_away(percent_rank(F.col("rank_in_group"), F.col("group_rows")) * 100, 1).cast("double")
     return s3.crossJoin(F.broadcast(class_avg)).select(
         "student_id", "student_name", "dept_name", "gpa",
@@ -236,12 +242,12 @@ def ranked_quartile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _class_rows(spark, data_dir).select(
         "student_id", full_name().alias("student"), "dept_name", "dept_id", "gpa"
     )
-    s1 = ordered_scan(rows, GPA_DESC, tie_by=["gpa"]).select(
+    s1 = ordered_scan(rows, gpa_desc(), tie_by=["gpa"]).select(
         *rows.columns,
         F.col("dense_in_group").alias("class_rank"),
         ntile(F.col("row_in_group"), F.col("group_rows"), 4).alias("_q"),
     )
-    s2 = ordered_scan(s1, GPA_DESC, group_by=["dept_id"], tie_by=["gpa"])
+    s2 = ordered_scan(s1, gpa_desc(), group_by=["dept_id"], tie_by=["gpa"])
     quartile = None
     for q, label in QUARTILE_LABELS.items():
         quartile = F.when(F.col("_q") == q, label) if quartile is None else quartile.when(F.col("_q") == q, label)

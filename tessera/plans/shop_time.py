@@ -19,7 +19,9 @@ from tessera.runtime import fresh_output_dir
 from tessera.sources.store import read_current, write_version
 from tessera.sources.tables import read_table
 
-ORDER_TIME = [F.col("order_date").asc(), F.col("order_id").asc()]
+def order_time() -> list:
+    """Time order of orders: order date, then order id."""
+    return [F.col("order_date").asc(), F.col("order_id").asc()]
 
 
 def _orders(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -28,7 +30,7 @@ def _orders(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 def order_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum of order totals (NULL as 0) over all orders in time order."""
-    scan = ordered_scan(_orders(spark, data_dir, "order_id", "order_date", "total_cents"), ORDER_TIME,
+    scan = ordered_scan(_orders(spark, data_dir, "order_id", "order_date", "total_cents"), order_time(),
                         sum_cols=["total_cents"])
     return scan.select(
         "order_id", "order_date", "total_cents",
@@ -49,7 +51,7 @@ def shopper_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position and running spend of each order within its shopper."""
     scan = ordered_scan(
         _orders(spark, data_dir, "order_id", "customer_id", "order_date", "total_cents"),
-        ORDER_TIME, group_by=["customer_id"], sum_cols=["total_cents"],
+        order_time(), group_by=["customer_id"], sum_cols=["total_cents"],
     )
     return scan.select(
         "order_id", "customer_id", "order_date",
@@ -73,7 +75,7 @@ def order_moving_average(spark: SparkSession, data_dir: str, rows: int = 3) -> D
     there: an aggregation on a unique position, so no ordering lands in one
     task.
     """
-    scan = ordered_scan(_orders(spark, data_dir, "order_id", "order_date", "total_cents"), ORDER_TIME)
+    scan = ordered_scan(_orders(spark, data_dir, "order_id", "order_date", "total_cents"), order_time())
     idx = scan.select("order_id", "order_date", "total_cents", F.col("row_in_group").alias("_pos"))
     spread = idx.select(
         F.explode(F.array(*[F.col("_pos") + F.lit(d) for d in range(rows)])).alias("_pos"), "total_cents"
@@ -91,7 +93,7 @@ FROM shop_order
 
 def order_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional days since the previous order, over all orders."""
-    scan = ordered_scan(_orders(spark, data_dir, "order_id", "order_date"), ORDER_TIME)
+    scan = ordered_scan(_orders(spark, data_dir, "order_id", "order_date"), order_time())
     idx = scan.select("order_id", "order_date", F.col("row_in_group").alias("_pos"))
     prev = shift_join(idx, "_pos", 1, ["order_date"], "prev_")
     return prev.select(
@@ -113,7 +115,7 @@ def order_row_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir, "order_id", "customer_id", "order_date", "total_cents").join(
         shopper, "customer_id", "left"
     )
-    scan = ordered_scan(orders, ORDER_TIME)
+    scan = ordered_scan(orders, order_time())
     message = F.concat(
         F.lit("Order #"), F.col("order_id").cast("string"), F.lit(" by "),
         F.coalesce("customer_name", F.lit("unknown")), F.lit(": "),
