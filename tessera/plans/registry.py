@@ -753,3 +753,24 @@ GPA_BAND_HISTOGRAM_SQL = "SELECT dept_id, " + ", ".join(
     f"count(*) FILTER (WHERE gpa >= {lo} AND gpa {'<=' if closed else '<'} {hi}) AS {name}"
     for name, lo, hi, closed in GPA_BANDS
 ) + " FROM student GROUP BY dept_id"
+
+
+# Course-mark bands of the weighted score (lower bounds on a 0-100 scale).
+MARK_BANDS = ((90, "AA"), (85, "BA"), (80, "BB"), (75, "CB"), (65, "CC"), (55, "DC"), (50, "DD"))
+MARK_WEIGHTS = {"midterm": "0.30", "final_exam": "0.30", "project": "0.40"}
+
+
+def weighted_scores(marks: DataFrame, key: str = "enrollment_id") -> DataFrame:
+    """Weighted score of midterm, final and project marks (30/30/40),
+    rounded half away from zero to two places, and an eight-band letter
+    taken from the unrounded score.  Arithmetic is on decimals, so a score
+    of exactly 89.995 rounds up and exactly 90 earns the top band."""
+    raw = None
+    for c, w in MARK_WEIGHTS.items():
+        term = F.col(c).cast("decimal(10,2)") * F.lit(w).cast("decimal(3,2)")
+        raw = term if raw is None else raw + term
+    return marks.select(
+        key, *MARK_WEIGHTS,
+        F.round(raw, 2).cast("double").alias("weighted_score"),
+        ladder(raw, MARK_BANDS, "FF").alias("letter"),
+    )
