@@ -31,7 +31,11 @@ STREAM_COLUMNS = (
 
 def event_stream(spark: SparkSession, source_dir: str, pattern: str = "app_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Raw events from Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(SCHEMAS["app_event"]).option("pathGlobFilter", pattern)
+    reader = (
+        spark.readStream.schema(SCHEMAS["app_event"])
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
