@@ -806,6 +806,26 @@ SELECT tag, count(*) AS occurrences, count(DISTINCT product_id) AS products FROM
 """
 
 
+def products_with_tag(spark: SparkSession, data_dir: str, tag: str = "bestseller") -> DataFrame:
+    """Products whose tag array holds ``tag`` exactly (case as stored), with
+    the length of their tag array."""
+    tags = F.from_json(F.col("tags"), "array<string>")
+    return (
+        read_table(spark, data_dir, "product")
+        .select("product_id", "product_name", tags.alias("_t"))
+        .where(F.array_contains("_t", tag))
+        .select("product_id", "product_name", F.size("_t").cast("long").alias("tag_count"))
+    )
+
+
+PRODUCTS_WITH_TAG_SQL = """
+SELECT product_id, product_name, len(t)::BIGINT AS tag_count FROM (
+  SELECT product_id, product_name, CAST(CASE WHEN json_valid(tags) AND json_type(CASE WHEN json_valid(tags) THEN tags END) = 'ARRAY'
+                                             THEN tags END AS VARCHAR[]) AS t FROM product)
+WHERE list_contains(t, 'bestseller')
+"""
+
+
 def product_measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product measures as (product, measure, value) rows, NULLs kept."""
     return read_table(spark, data_dir, "product").unpivot(

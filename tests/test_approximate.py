@@ -60,3 +60,21 @@ def test_sample_buckets_repeatable_and_uniform(spark, mid_dir):
     assert all(abs(c - rows / 10) <= 5 * sd for c in counts)
     sample = shop.sample_bucket(a).collect()
     assert all(r["bucket"] == 0 for r in sample)
+
+
+def test_weekly_users_merge_daily_sketches(spark, mid_dir):
+    con = oracle.duck(mid_dir)
+    exact = {
+        (w, t): n
+        for w, t, n in con.sql(
+            """SELECT date_trunc('week', ts)::DATE, lower(trim(event_type)), count(DISTINCT uid) FROM (
+                 SELECT ts, event_type, CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN
+                   CASE WHEN json_type(data, '$.user_id') IN ('BIGINT', 'UBIGINT') THEN (data ->> '$.user_id')::BIGINT
+                        WHEN json_type(data, '$.user_id') = 'VARCHAR' AND regexp_full_match(data ->> '$.user_id', '[0-9]+')
+                        THEN TRY_CAST(data ->> '$.user_id' AS BIGINT) END END AS uid FROM app_event)
+               WHERE uid IS NOT NULL GROUP BY 1, 2"""
+        ).fetchall()
+    }
+    got = {(r["week_start"], r["event_type"]): r["users"] for r in events.weekly_active_users(spark, mid_dir).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
