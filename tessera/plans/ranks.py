@@ -202,8 +202,16 @@ def student_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     s2 = ordered_scan(s1, gpa_desc(), group_by=["dept_id"], tie_by=["gpa"]).select(
         *s1.columns, F.col("rank_in_group").alias("dept_rank")
     )
-    s3 = ordered_scan(s2, gpa_asc(), tie_by=["gpa"])
-    pct = round_half_away(percent_rank(F.col("rank_in_group"), F.col("group_rows")) * 100, 1).cast("double")
+    # Percent rank runs over GPA ascending with NULL first; it follows from
+    # the descending class rank and the size of each tie, so no third scan:
+    # rank_asc = rows - rank_desc - ties + 2 for a GPA, and 1 for NULL.
+    ties = rows.groupBy("gpa").agg(F.count(F.lit(1)).alias("_ties"))
+    total = rows.agg(F.count(F.lit(1)).alias("_rows"))
+    s3 = s2.join(ties, s2["gpa"].eqNullSafe(ties["gpa"])).drop(ties["gpa"]).crossJoin(F.broadcast(total))
+    rank_asc = F.when(F.col("gpa").isNull(), F.lit(1)).otherwise(
+        F.col("_rows") - F.col("class_rank") - F.col("_ties") + 2
+    )
+    pct = round_half_away(percent_rank(rank_asc, F.col("_rows")) * 100, 1).cast("double")
     return s3.crossJoin(F.broadcast(class_avg)).select(
         "student_id", "student_name", "dept_name", "gpa",
         ladder("gpa", REPORT_GRADES, "F").alias("grade"),
