@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -248,8 +250,8 @@ def department_stats_for(spark: SparkSession, data_dir: str, dept_id: int = 1) -
     The department id is bound as a named parameter, so the same SQL text
     serves every id and the value reaches the Parquet scan as a pushed filter.
     """
-    view = f"tessera_student_{abs(hash(data_dir))}"
-    dview = f"tessera_department_{abs(hash(data_dir))}"
+    view = f"tessera_student_{_path_tag(data_dir)}"
+    dview = f"tessera_department_{_path_tag(data_dir)}"
     _t(spark, data_dir, "student").createOrReplaceTempView(view)
     _t(spark, data_dir, "department").createOrReplaceTempView(dview)
     return spark.sql(
@@ -521,13 +523,21 @@ SELECT source, full_name, count(*) AS copies FROM (
 """
 
 
-def attach_database(spark: SparkSession, database: str, data_dir: str, tables: tuple[str, ...]) -> None:
+def _path_tag(path: str) -> str:
+    return hashlib.md5(path.encode()).hexdigest()[:10]
+
+
+def attach_database(spark: SparkSession, database: str, data_dir: str, tables: tuple[str, ...]) -> str:
     """Register tables of one folder as a catalog database of external tables
-    (no data is copied), so queries can name ``database.table``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    (no data is copied, nothing is dropped), so queries can name
+    ``database.table``.  The database name carries a tag of the folder, so
+    two folders never share a database.  Returns the database name."""
+    name = f"{database}_{_path_tag(data_dir)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
     for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{t}")
-        spark.catalog.createTable(f"{database}.{t}", path=table_path(data_dir, t), source="parquet")
+        if not spark.catalog.tableExists(f"{name}.{t}"):
+            spark.catalog.createTable(f"{name}.{t}", path=table_path(data_dir, t), source="parquet")
+    return name
 
 
 def shoppers_also_students(
@@ -535,8 +545,8 @@ def shoppers_also_students(
 ) -> DataFrame:
     """People in both the shop and the registry database, matched by
     normalized email across the two namespaces."""
-    attach_database(spark, shop_db, data_dir, ("shopper",))
-    attach_database(spark, registry_db, data_dir, ("student",))
+    shop_db = attach_database(spark, shop_db, data_dir, ("shopper",))
+    registry_db = attach_database(spark, registry_db, data_dir, ("student",))
     shopper = spark.table(f"{shop_db}.shopper").select("customer_id", norm("email").alias("email_key"))
     student = spark.table(f"{registry_db}.student").select("student_id", norm("email").alias("email_key"))
     return shopper.join(student, "email_key").select("customer_id", "student_id", "email_key")
