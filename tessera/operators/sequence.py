@@ -60,6 +60,11 @@ def range_ordered(df: DataFrame, order: Sequence[Column], partitions: int | None
     )
 
 
+def scan_keys(order: Sequence[Column], group_by: Sequence[str] = ()) -> list[Column]:
+    """The placement order ``ordered_scan`` uses: group keys, then ``order``."""
+    return [F.col(g).asc_nulls_first() for g in group_by] + list(order)
+
+
 def _carry_over(rows, sum_cols):
     """Walk the per-partition summaries in order (driver side, one row per
     partition) and compute what each partition's first group inherits."""
@@ -119,6 +124,7 @@ def ordered_scan(
     tie_by: Sequence[str] = (),
     sum_cols: Sequence[str] = (),
     partitions: int | None = None,
+    presorted: bool = False,
 ) -> DataFrame:
     """Positions, ranks, group sizes and running sums within ordered groups.
 
@@ -130,10 +136,16 @@ def ordered_scan(
     * ``group_rows``: rows in the group (COUNT(*) over the group);
     * ``rank_in_group`` and ``dense_in_group`` when ``tie_by`` is given;
     * ``cum_<c>``: running sum of each ``sum_cols`` column, NULL counted as 0.
+
+    With ``presorted`` the input already carries the placement columns of
+    ``range_ordered(df, group keys + order)``; iterative jobs place their rows
+    once and rescan them with changing values.
     """
     spark = df.sparkSession
-    keys = [F.col(g).asc_nulls_first() for g in group_by] + list(order)
-    base = range_ordered(df, keys, partitions)
+    if presorted:
+        base = df
+    else:
+        base = range_ordered(df, scan_keys(order, group_by), partitions)
 
     gcols = [F.col(g) for g in group_by]
     gkey = F.struct(*gcols) if group_by else F.struct(F.lit(0).alias("all"))
@@ -159,29 +171,47 @@ def ordered_scan(
     for c in sum_cols:
         local = local.withColumn(f"_sq_cum_{c}", F.sum(F.coalesce(F.col(c), F.lit(0))).over(run))
 
-    summary = local.groupBy(PART).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min_by(F.col("_sq_n"), F.col(POS)).alias("n_first"),
-        F.min_by(F.struct(F.col("_sq_g").alias("g"), F.col("_sq_v").alias("v")), F.col(POS)).alias("first"),
+    # Per-partition summary from plain aggregates over the placed rows (runs
+    # of equal (group, tie value) are contiguous inside a partition), so the
+    # windows below are evaluated once, for the output only.
+    placed = base.withColumn("_sq_g", gkey).withColumn("_sq_v", tkey)
+    runs = placed.groupBy(PART, "_sq_g", "_sq_v").agg(
+        F.count(F.lit(1)).alias("tn"),
+        F.min(POS).alias("tmin"),
+        F.max(POS).alias("tmax"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"ts_{c}") for c in sum_cols],
+    )
+    groups = runs.groupBy(PART, "_sq_g").agg(
+        F.sum("tn").alias("gn"),
+        F.count(F.lit(1)).alias("gdense"),
+        F.min("tmin").alias("gmin"),
+        F.max("tmax").alias("gmax"),
+        F.min_by("_sq_v", "tmin").alias("gfirst_v"),
+        F.max_by(F.struct(F.col("_sq_v").alias("v"), F.col("tn").alias("n")), "tmax").alias("glast"),
+        *[F.sum(f"ts_{c}").alias(f"gs_{c}") for c in sum_cols],
+    )
+    summary = groups.groupBy(PART).agg(
+        F.sum("gn").alias("n"),
+        F.min_by(F.struct(F.col("_sq_g").alias("g"), F.col("gfirst_v").alias("v"), F.col("gn").alias("n")), "gmin").alias("first"),
         F.max_by(
             F.struct(
                 F.col("_sq_g").alias("g"),
-                F.col("_sq_v").alias("v"),
-                F.col("_sq_row").alias("n_last_g"),
-                (F.col("_sq_row") - F.col("_sq_tie_start") + 1).alias("n_last_tie"),
-                F.col("_sq_dense").alias("dense_last_g"),
-                *[F.col(f"_sq_cum_{c}").alias(f"sum_{c}") for c in sum_cols],
+                F.col("glast.v").alias("v"),
+                F.col("gn").alias("n_last_g"),
+                F.col("glast.n").alias("n_last_tie"),
+                F.col("gdense").alias("dense_last_g"),
+                *[F.col(f"gs_{c}").alias(f"sum_{c}") for c in sum_cols],
             ),
-            F.col(POS),
+            "gmax",
         ).alias("last"),
-    )
+    ).withColumn("n_first", F.col("first.n"))
     rows = sorted(summary.collect(), key=lambda r: r[PART])
     carry = _carry_over(rows, sum_cols)
 
     g_type = local.schema["_sq_g"].dataType
     v_type = local.schema["_sq_v"].dataType
     sum_types = [
-        LongType() if isinstance(local.schema[f"_sq_cum_{c}"].dataType, LongType) else DoubleType()
+        LongType() if isinstance(summary.schema["last"].dataType[f"sum_{c}"].dataType, LongType) else DoubleType()
         for c in sum_cols
     ]
     schema = StructType(
@@ -201,6 +231,7 @@ def ordered_scan(
     )
     carry_df = spark.createDataFrame(carry, schema)
 
+    keep = (PART, POS) if presorted else ()
     j = local.join(F.broadcast(carry_df), PART)
     in_first = F.col("_sq_g").eqNullSafe(F.col("_c_first_g"))
     in_first_tie = in_first & F.col("_sq_v").eqNullSafe(F.col("_c_first_v"))
@@ -225,7 +256,7 @@ def ordered_scan(
             f"cum_{c}",
             F.when(in_first, F.col(f"_c_sum_{c}")).otherwise(F.lit(0)) + F.col(f"_sq_cum_{c}"),
         )
-    return out.drop(*[c for c in out.columns if c.startswith("_sq_") or c.startswith("_c_")])
+    return out.drop(*[c for c in out.columns if (c.startswith("_sq_") or c.startswith("_c_")) and c not in keep])
 
 
 def ntile(row_col: Column, rows_col: Column, tiles: int) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequence import ordered_scan
+from tessera.operators.sequence import ordered_scan, range_ordered, scan_keys
 from tessera.runtime import cut_lineage, fresh_output_dir
 from tessera.sources.store import read_current, write_version
 from tessera.sources.tables import read_table
@@ -49,13 +49,14 @@ def transfer_legs(transfers: DataFrame) -> DataFrame:
 
 def batch_decisions(legs: DataFrame, max_passes: int = 10_000) -> DataFrame:
     """(batch_id, accepted) for every batch, by fixed-point iteration."""
-    legs = cut_lineage(legs)
-    status = cut_lineage(legs.select("batch_id").distinct().withColumn("accepted", F.lit(True)))
+    order, groups = [F.col("batch_id").asc()], ["account_id"]
+    placed = range_ordered(legs, scan_keys(order, groups))
+    status = cut_lineage(placed.select("batch_id").distinct().withColumn("accepted", F.lit(True)))
     for _ in range(max_passes):
-        with_status = legs.join(status, "batch_id").withColumn(
+        with_status = placed.join(status, "batch_id").withColumn(
             "applied", F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(0))
         )
-        scan = ordered_scan(with_status, [F.col("batch_id").asc()], group_by=["account_id"], sum_cols=["applied"])
+        scan = ordered_scan(with_status, order, group_by=groups, sum_cols=["applied"], presorted=True)
         before = F.col("cum_applied") - F.col("applied")
         new = scan.groupBy("batch_id").agg(
             (F.count_if(before + F.col("delta") < 0) == 0).alias("accepted")
