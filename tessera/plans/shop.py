@@ -156,6 +156,25 @@ FROM shopper s LEFT JOIN (SELECT customer_id, count(*) AS n, sum(total_cents) AS
 """
 
 
+def top_spenders_view(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` top-spending shoppers through a view defined over another
+    view: the spend report is a temp view, the top list a view on it, and the
+    outer query restates the sort because a view's order is not kept."""
+    tag = abs(hash((data_dir, k))) % 10**10
+    spend_view, top_view = f"tessera_spend_{tag}", f"tessera_top_spenders_{tag}"
+    customer_spend_report(spark, data_dir).createOrReplaceTempView(spend_view)
+    spark.sql(
+        f"CREATE OR REPLACE TEMP VIEW {top_view} AS "
+        f"SELECT * FROM {spend_view} ORDER BY spend_cents DESC, customer_id LIMIT {int(k)}"
+    )
+    return spark.sql(f"SELECT * FROM {top_view} ORDER BY spend_cents DESC, customer_id")
+
+
+TOP_SPENDERS_VIEW_SQL = """
+SELECT * FROM (""" + CUSTOMER_SPEND_REPORT_SQL + """) ORDER BY spend_cents DESC, customer_id LIMIT 3
+"""
+
+
 def latest_order_per_shopper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper with their most recent order (greatest date, then id).
 
