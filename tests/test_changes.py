@@ -117,3 +117,53 @@ def test_delete_where_keeps_unknown(spark):
     df = spark.createDataFrame([(1, "cancelled"), (2, None), (3, "shipped")], "id long, status string")
     kept = {r["id"] for r in delete_where(df, F.col("status") == "cancelled").collect()}
     assert kept == {2, 3}
+
+
+def _brute_final(st, ch):
+    table, audit, rejected = brute.replay(st, ch)
+    return table, len(audit), len(rejected)
+
+
+@pytest.mark.parametrize("parts", [3, 11, 40])
+def test_replay_splits_hot_keys_across_partitions(spark, parts):
+    import random
+
+    from tessera.operators.replay import replay_student_changes
+
+    rnd = random.Random(parts)
+    # Made-up registry rows: student 5 is hot (most of the feed), with runs of
+    # updates whose GPA rises, falls sharply, goes NULL or out of range, and
+    # deletes followed by re-inserts.
+    students = [
+        {"student_id": k, "first_name": f"F{k}", "last_name": f"L{k}", "email": f"s{k}@x", "birth_date": None,
+         "gpa": rnd.choice([None, 2.0, 3.5, 3.9]), "dept_id": k % 3, "status": "active"}
+        for k in range(1, 9)
+    ]
+    changes = []
+    for cid in range(1, 600):
+        key = 5 if rnd.random() < 0.7 else rnd.randint(1, 12)
+        op = rnd.choices(["update", "insert", "delete"], [0.8, 0.1, 0.1])[0]
+        gpa = rnd.choice([None, -1.0, 0.5, 1.0, 1.9, 2.5, 3.0, 3.31, 3.6, 4.0, 4.3])
+        email = None if rnd.random() < 0.05 else f"c{cid}@x"
+        changes.append({"change_id": cid, "batch_id": cid // 100, "op": op, "student_id": key, "first_name": f"N{cid}",
+                        "last_name": "Q", "email": email, "gpa": gpa, "dept_id": cid % 4, "status": "active",
+                        "changed_at": None})
+    import datetime as dt
+
+    for c in changes:
+        c["changed_at"] = dt.datetime(2025, 1, 1) + dt.timedelta(minutes=c["change_id"])
+    from tessera.sources.tables import SCHEMAS
+
+    sdf = spark.createDataFrame([tuple(s[f] for f in SCHEMAS["student"].fieldNames()) for s in students], SCHEMAS["student"])
+    cdf = spark.createDataFrame(
+        [tuple(c[f] for f in SCHEMAS["student_change"].fieldNames()) for c in changes], SCHEMAS["student_change"]
+    )
+    out = replay_student_changes(sdf, cdf, partitions=parts).collect()
+    expected, n_audit, n_reject = _brute_final(students, changes)
+    final = {r["student_id"]: r.asDict() for r in out if r["_kind"] == "final"}
+    assert set(final) == set(expected)
+    for k, row in expected.items():
+        for c in ("first_name", "email", "gpa", "dept_id", "updated_at"):
+            assert _nn(final[k][c]) == _nn(row[c]), (k, c)
+    assert sum(r["_kind"] == "audit" for r in out) == n_audit
+    assert sum(r["_kind"] == "reject" for r in out) == n_reject
