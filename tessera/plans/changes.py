@@ -320,10 +320,13 @@ def apply_student_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_current(spark, f"{out_dir}/student")
 
 
+def _value_struct(prefix: str) -> F.Column:
+    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in STUDENT_VALUE_COLS])
+
+
 def _snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """INSERT / UPDATE / DELETE audit records between two snapshots keyed by
     student_id; updates only when a value column changed (NULL-safe)."""
-    vals = lambda p: F.struct(*[F.col(f"{p}{c}").alias(c) for c in STUDENT_VALUE_COLS])
     b = before.select("student_id", *[F.col(c).alias(f"b_{c}") for c in STUDENT_VALUE_COLS], F.lit(True).alias("_b"))
     a = after.select("student_id", *[F.col(c).alias(f"a_{c}") for c in STUDENT_VALUE_COLS], F.lit(True).alias("_a"))
     j = b.join(a, "student_id", "full")
@@ -335,8 +338,8 @@ def _snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.select(
         "student_id",
         action.alias("action"),
-        F.when(F.col("_b").isNotNull(), vals("b_")).alias("old_values"),
-        F.when(F.col("_a").isNotNull(), vals("a_")).alias("new_values"),
+        F.when(F.col("_b").isNotNull(), _value_struct("b_")).alias("old_values"),
+        F.when(F.col("_a").isNotNull(), _value_struct("a_")).alias("new_values"),
     ).where(F.col("action").isNotNull())
 
 
@@ -365,6 +368,11 @@ def audit_latest_entries(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     )
 
 
+def _after_first_space(c: F.Column) -> F.Column:
+    """Text after the first space (the caller checks there is one)."""
+    return F.substring(c, F.instr(c, " ") + 1, F.length(c))
+
+
 def view_write_through(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply view-shaped changes (student_id, full_name, gpa, op, change_id)
     to the base table in change order, without a per-key loop.
@@ -411,8 +419,6 @@ def view_write_through(base: DataFrame, changes: DataFrame) -> DataFrame:
             F.max_by(F.struct("full_name"), F.when(F.col("full_name").isNotNull(), F.col("change_id"))).alias("_name"),
         )
     )
-    first_part = lambda c: F.substring_index(c, " ", 1)
-    rest_part = lambda c: F.expr(f"substr({c}, instr({c}, ' ') + 1)")
     touched = (
         state.where("_exists")
         .join(ups, "student_id", "left")
@@ -422,8 +428,8 @@ def view_write_through(base: DataFrame, changes: DataFrame) -> DataFrame:
     split_ok = name_src.isNotNull()
     out_touched = touched.select(
         "student_id",
-        F.when(split_ok, F.when(F.instr(name_src, " ") > 0, first_part(name_src)).otherwise(name_src)).otherwise(F.col("first_name")).alias("first_name"),
-        F.when(split_ok, F.when(F.instr(name_src, " ") > 0, F.expr("substr(coalesce(_name.full_name, _start.full_name), instr(coalesce(_name.full_name, _start.full_name), ' ') + 1)"))).otherwise(F.col("last_name")).alias("last_name"),
+        F.when(split_ok, F.substring_index(name_src, " ", 1)).otherwise(F.col("first_name")).alias("first_name"),
+        F.when(split_ok, F.when(F.instr(name_src, " ") > 0, _after_first_space(name_src))).otherwise(F.col("last_name")).alias("last_name"),
         F.when(F.col("_start").isNull(), F.col("email")).alias("email"),
         F.when(F.col("_gpa").isNotNull(), F.col("_gpa.gpa")).when(F.col("_start").isNotNull(), F.col("_start.gpa")).otherwise(F.col("gpa")).alias("gpa"),
         F.when(F.col("_start").isNull(), F.col("dept_id")).alias("dept_id"),

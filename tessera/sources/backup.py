@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,7 +21,7 @@ def export_table(df: DataFrame, location: str) -> None:
 
 def stored_schema(spark: SparkSession, location: str) -> StructType:
     text = spark.read.text(f"{location}/schema").first()["value"]
-    return StructType.fromJson(__import__("json").loads(text))
+    return StructType.fromJson(json.loads(text))
 
 
 def restore_table(spark: SparkSession, location: str) -> DataFrame:
