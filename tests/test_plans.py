@@ -38,3 +38,11 @@ def test_bucketed_tables_join_without_exchange(spark, small_dir, scratch):
         assert "SortMergeJoin" in plan and "Exchange" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_global_orderings_never_use_one_partition(spark, small_dir):
+    from tessera.plans import ranks
+
+    for df in (shop_time.order_running_total(spark, small_dir), ranks.gpa_global_rank(spark, small_dir)):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
