@@ -34,24 +34,16 @@ PART, POS = "_sq_part", "_sq_pos"
 _MID = "_sq_mid"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_ordered(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order`` and pin the result.
 
     Adds ``_sq_part`` (partition index) and ``_sq_pos`` (0-based position in
-    the partition); together they give the global order.
+    the partition); together they give the global order.  Without an explicit
+    partition count, adaptive execution sizes the range partitions from the
+    data (small inputs get few partitions, a hot key still spans many).
     """
-    n = _partitions(df, partitions)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_MID, F.monotonically_increasing_id())
-    )
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).withColumn(_MID, F.monotonically_increasing_id())
     ranged = cut_lineage(ranged)
     return (
         ranged.withColumn(PART, F.shiftrightunsigned(F.col(_MID), _POS_BITS))
