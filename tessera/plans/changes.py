@@ -206,7 +206,7 @@ SELECT s.student_id, t.updated_at FROM student s LEFT JOIN t USING (student_id)
 """
 
 
-def change_failures(changes: DataFrame) -> F.Column:
+def change_failures() -> F.Column:
     """True when a change fails validation (see ``accept_change_batches``)."""
     op = F.col("op")
     writes = op.isin("insert", "update")
@@ -224,7 +224,7 @@ def accept_change_batches(spark: SparkSession, data_dir: str, out_dir: str | Non
     Accepted changes and the failing rows of rejected batches are stored
     separately; the per-batch decision is returned.
     """
-    ch = _changes(spark, data_dir).withColumn("_failed", change_failures(_changes(spark, data_dir)))
+    ch = _changes(spark, data_dir).withColumn("_failed", change_failures())
     decision = ch.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("changes"), F.count_if("_failed").alias("failed")
     ).withColumn("accepted", F.col("failed") == 0)
