@@ -48,6 +48,13 @@ def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _batch_dates(batch: DataFrame) -> list:
+    """The event dates a micro-batch touches.  Their number is bounded by the
+    calendar, not by the rows, and as literals they prune the store's date
+    partitions statically."""
+    return [r[0] for r in batch.select("event_date").distinct().collect()]
+
+
 _CLEAN_SCHEMA = (
     "event_id long, event_type string, ts timestamp_ntz, user_id long, product_id long, order_id long, "
     "quantity long, total decimal(18,2), data string, event_date date"
@@ -59,9 +66,9 @@ def _ingest_batch(clean_dir: str, quarantine_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         c = classify(batch.dropDuplicates(["event_id"])).withColumn("event_date", F.to_date("ts")).persist()
-        dates = c.select("event_date").distinct()
-        seen_clean = _existing(spark, clean_dir, _CLEAN_SCHEMA).join(dates, "event_date", "left_semi").select("event_id")
-        seen_bad = _existing(spark, quarantine_dir, _QUARANTINE_SCHEMA).join(dates, "event_date", "left_semi").select("event_id")
+        dates = _batch_dates(c)
+        seen_clean = _existing(spark, clean_dir, _CLEAN_SCHEMA).where(F.col("event_date").isin(dates)).select("event_id")
+        seen_bad = _existing(spark, quarantine_dir, _QUARANTINE_SCHEMA).where(F.col("event_date").isin(dates)).select("event_id")
         v = F.col("_v")
         from tessera.functions import json as J
 
@@ -139,11 +146,11 @@ def _count_batch(seen_dir: str, hourly_dir: str):
             "event_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"),
             F.col("type_key").alias("event_type"), "user_id", F.to_date("ts").alias("event_date"),
         ).persist()
-        dates = rows.select("event_date").distinct()
-        seen = _existing(spark, seen_dir, _SEEN_SCHEMA).join(dates, "event_date", "left_semi")
+        dates = _batch_dates(rows)
+        seen = _existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
         rows.join(seen.select("event_id"), "event_id", "left_anti").hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(seen_dir)
         touched = rows.select("hour_start", "event_type", "event_date").distinct()
-        store = _existing(spark, seen_dir, _SEEN_SCHEMA).join(touched.select("event_date").distinct(), "event_date", "left_semi")
+        store = _existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
         counts = (
             store.join(touched, ["hour_start", "event_type", "event_date"], "left_semi")
             .groupBy("hour_start", "event_type")
