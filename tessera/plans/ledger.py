@@ -58,15 +58,13 @@ def batch_decisions(legs: DataFrame, max_passes: int = 10_000) -> DataFrame:
         )
         scan = ordered_scan(with_status, order, group_by=groups, sum_cols=["applied"], presorted=True)
         before = F.col("cum_applied") - F.col("applied")
-        new = scan.groupBy("batch_id").agg(
-            (F.count_if(before + F.col("delta") < 0) == 0).alias("accepted")
+        new = cut_lineage(
+            scan.groupBy("batch_id")
+            .agg((F.count_if(before + F.col("delta") < 0) == 0).alias("accepted"))
+            .join(status.withColumnRenamed("accepted", "_old"), "batch_id")
         )
-        new = cut_lineage(new)
-        changed = new.join(status.withColumnRenamed("accepted", "_old"), "batch_id").where(
-            F.col("accepted") != F.col("_old")
-        )
-        status = new
-        if changed.isEmpty():
+        status = new.select("batch_id", "accepted")
+        if new.where(F.col("accepted") != F.col("_old")).isEmpty():
             return status
     raise RuntimeError("transfer posting did not reach a fixed point")
 
