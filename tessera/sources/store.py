@@ -19,6 +19,23 @@ from pyspark.sql import functions as F
 _COMMITS = "_commits"
 
 
+def spread_for_partitioned_write(df: DataFrame, partition_col: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Shuffle rows for a write partitioned by ``partition_col``.
+
+    Each partition value gets ``ceil(rows / rows_per_file)`` salt buckets, so a
+    hot value (one busy day) is written by many tasks while a small one stays
+    in one file; the salt is a hash of the whole row, so a retried task gets
+    the same rows.  The per-value sizes are one row per partition value (a
+    calendar's worth for dates) and are broadcast.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(partition_col).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_buckets")
+    )
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
+    return df.join(F.broadcast(sizes), partition_col).repartition(n, F.col(partition_col), salt).drop("_buckets")
+
+
 def write_version(
     df: DataFrame,
     table_dir: str,

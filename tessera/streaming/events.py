@@ -22,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tessera.plans.events import EVENT_TYPES, classify
 from tessera.runtime import fresh_output_dir
+from tessera.sources.store import spread_for_partitioned_write
 from tessera.sources.tables import SCHEMAS
 
 STREAM_COLUMNS = (
@@ -81,8 +82,8 @@ def _ingest_batch(clean_dir: str, quarantine_dir: str):
         bad = c.where(F.col("reason").isNotNull()).join(seen_bad, "event_id", "left_anti").select(
             "event_id", "event_type", "ts", "data", "reason", "event_date"
         )
-        good.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(clean_dir)
-        bad.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(quarantine_dir)
+        spread_for_partitioned_write(good, "event_date").write.mode("append").partitionBy("event_date").parquet(clean_dir)
+        spread_for_partitioned_write(bad, "event_date").write.mode("append").partitionBy("event_date").parquet(quarantine_dir)
         c.unpersist()
 
     return run
@@ -148,7 +149,7 @@ def _count_batch(seen_dir: str, hourly_dir: str):
         ).persist()
         dates = _batch_dates(rows)
         seen = _existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
-        rows.join(seen.select("event_id"), "event_id", "left_anti").hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(seen_dir)
+        spread_for_partitioned_write(rows.join(seen.select("event_id"), "event_id", "left_anti"), "event_date").write.mode("append").partitionBy("event_date").parquet(seen_dir)
         touched = rows.select("hour_start", "event_type", "event_date").distinct()
         store = _existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
         counts = (
