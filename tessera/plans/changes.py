@@ -18,7 +18,6 @@ from tessera.operators.changes import (
     differs,
     insert_ignore,
     insert_replace,
-    pick_per_key,
     update_where,
     upsert_columns,
 )

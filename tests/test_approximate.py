@@ -1,9 +1,6 @@
 """Approximate and pseudo-random jobs checked by their stated bounds."""
 
 import math
-import os
-
-from pyspark.sql import functions as F
 
 import oracle
 from tessera.plans import events, shop

@@ -3,7 +3,6 @@
 import collections
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import ledger
 from tessera.sources.store import read_current
