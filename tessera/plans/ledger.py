@@ -85,6 +85,19 @@ def post_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return read_current(spark, f"{out_dir}/balances")
 
 
+def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the net change of every accepted batch in batch order
+    with the balance after it.  The house account may carry a large share
+    of all legs, so the running balance is an ``ordered_scan`` by account."""
+    legs = transfer_legs(read_table(spark, data_dir, "transfer"))
+    status = batch_decisions(legs)
+    accepted = legs.join(status.where("accepted").select("batch_id"), "batch_id")
+    scan = ordered_scan(accepted, [F.col("batch_id").asc()], group_by=["account_id"], sum_cols=["delta"])
+    return scan.select(
+        "account_id", "batch_id", F.col("delta").alias("change_cents"), F.col("cum_delta").alias("balance_cents")
+    )
+
+
 def account_compound_schedule(
     spark: SparkSession, data_dir: str, rate: str = "0.10", years: int = 10
 ) -> DataFrame:

@@ -63,3 +63,25 @@ def test_overdraft_rejects_whole_batch(spark):
     )
     status = {r["batch_id"]: r["accepted"] for r in ledger.batch_decisions(ledger.transfer_legs(t)).collect()}
     assert status == {1: True, 2: False, 3: True}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_account_statement(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    rows = [r.asDict() for r in read_table(spark, d, "transfer").collect()]
+    final, accepted = _sequential(rows)
+    net = collections.defaultdict(int)
+    for r in rows:
+        if r["amount_cents"] <= 0 or r["from_account_id"] == r["to_account_id"] or not accepted.get(r["batch_id"]):
+            continue
+        if r["from_account_id"] is not None:
+            net[(r["from_account_id"], r["batch_id"])] -= r["amount_cents"]
+        net[(r["to_account_id"], r["batch_id"])] += r["amount_cents"]
+    expected, running = {}, collections.defaultdict(int)
+    for (a, b) in sorted(net, key=lambda k: (k[0], k[1])):
+        running[a] += net[(a, b)]
+        expected[(a, b)] = (net[(a, b)], running[a])
+    got = {(r["account_id"], r["batch_id"]): (r["change_cents"], r["balance_cents"])
+           for r in ledger.account_statement(spark, d).collect()}
+    assert got == expected
+    assert all(v >= 0 for _, v in got.values())
