@@ -36,7 +36,10 @@ def walk_down(
     frontier = cut_lineage(frontier)
     levels = [frontier]
     depth = 0
-    while max_depth is None or depth < max_depth:
+    # A tree is never deeper than its number of rows; going past that means
+    # a cycle reached from a root (possible only with repeated ids).
+    bound = max_depth if max_depth is not None else nodes.count()
+    while depth < bound:
         up = frontier.select(
             F.col(id_col).alias("_up_id"),
             F.col("level").alias("_up_level"),
@@ -55,6 +58,9 @@ def walk_down(
         levels.append(nxt)
         frontier = nxt
         depth += 1
+    else:
+        if max_depth is None and depth > 0:
+            raise ValueError("the parent links reach a cycle from a root; ids must be unique")
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)

@@ -17,3 +17,14 @@ def test_walk_skips_loops_and_orphans_and_goes_deep(spark):
     totals = {r["emp_id"]: (r["reports"], r["subtree_total"]) for r in subtree_totals(reached, "emp_id", "salary").collect()}
     assert totals[1] == (121, 10.0 + 120 * 1.0)
     assert totals[121] == (0, 1.0) and totals[500] == (0, 0.0)
+
+
+def test_walk_refuses_a_cycle_reached_from_a_root(spark):
+    # Made-up rows with a repeated id: 5 hangs under the root and also under 6,
+    # whose manager is 5, so the walk would never end.
+    import pytest
+
+    rows = [(1, None), (5, 1), (6, 5), (5, 6)]
+    df = spark.createDataFrame(rows, "emp_id long, manager_id long")
+    with pytest.raises(ValueError):
+        walk_down(df, "emp_id", "manager_id").count()
