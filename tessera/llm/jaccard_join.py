@@ -14,9 +14,12 @@ signs for the next, so similar sets always sign for a common band.
   smallest shingles, of which such a pair always shares one.
 
 Sets that share a signature meet in a cell named by the smallest set that has
-it.  Cells are compared in blocks of bounded size by matrix products, which
-count common shingles exactly, and give a spanning forest of the links in the
-block rather than all pairs.  Copies have the same set and are compared once.
+it.  First a cell compares small histograms of the shingle hashes: two of them
+never differ by more than the sets do, so most chance meetings end there.  What
+is left is compared by matrix products, which count common shingles exactly,
+and gives a spanning forest of the links rather than all pairs.  Both steps go
+through a cell in blocks of bounded size.  Copies have the same set and are
+compared once.
 """
 
 from __future__ import annotations
@@ -66,8 +69,15 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
+def histogram(shingles: np.ndarray) -> bytes:
+    """Counts of the shingles by their last bits, about four to a count."""
+    cells = 1 << max(0, len(shingles).bit_length() - 2)
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """doc_id, number of shingles and set key (null without words)."""
+    """doc_id, number of shingles, set key (null without words) and histogram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,12 +87,13 @@ def _sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([histogram(s) for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "key"],
+                names=["doc_id", "n_shingles", "key", "histogram"],
             )
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text)
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, key long")
+    return rows.mapInArrow(run, "doc_id long, n_shingles long, key long, histogram binary")
 
 
 def _signed(docs: DataFrame, text: str) -> DataFrame:
@@ -153,16 +164,35 @@ def spanning_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
     return out
 
 
-def _compare(key: tuple, table: pa.Table) -> pa.Table:
-    keys = table.column("key").to_numpy()
+def _sides(key: tuple, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     side = table.column("side").to_numpy()
+    return np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side == key[2].as_py())
+
+
+def _may_be_similar(key: tuple, table: pa.Table) -> pa.Table:
+    """The members of a block whose histogram is close enough to another's."""
+    keys, size = table.column("key").to_numpy(), table.column("n").to_numpy()
+    found = [np.frombuffer(h, np.uint8).astype(np.int16) for h in table.column("histogram").to_pylist()]
+    width = min(map(len, found))
+    # A histogram folds to half its width by adding its halves.
+    counts = np.stack([h.reshape(-1, width).sum(axis=0, dtype=np.int16) for h in found])
+    left, right = _sides(key, table)
+    near = np.zeros(len(keys), bool)
+    for i in left:
+        apart = np.abs(counts[right] - counts[i]).sum(axis=1, dtype=np.int64)
+        close = (apart * (100 + PERCENT) <= (size[right] + size[i]) * (100 - PERCENT)) & (keys[right] != keys[i])
+        near[right[close]] = True
+        near[i] |= close.any()
+    return pa.table({"cell": pa.array([key[0].as_py()] * int(near.sum()), pa.int64()), "key": keys[near]})
+
+
+def _linked(key: tuple, table: pa.Table) -> pa.Table:
+    """A spanning forest of the links within a block."""
+    keys, size = table.column("key").to_numpy(), table.column("n").to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-    i, j = key[1].as_py(), key[2].as_py()
-    left = np.flatnonzero(side == i)
-    right = np.flatnonzero(side == j)
+    left, right = _sides(key, table)
     links: list[tuple[int, int]] = []
     if len(left) and len(right):
-        size = np.array([len(s) for s in sets])
         common = common_counts([sets[k] for k in left], [sets[k] for k in right])
         union = size[left][:, None] + size[right][None, :] - common
         links = spanning_links(100 * common >= PERCENT * union, keys[left], keys[right])
@@ -170,6 +200,18 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _in_blocks(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of every cell dealt to pairs (i, j) of its blocks."""
+    members = cells.join(sets.select("key", "n"), "key")
+    blocks = members.groupBy("cell").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    side = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    return (
+        members.join(blocks, "cell").withColumn("side", side)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cell", "key", "n", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+    )
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest
     doc_id that a chain of links reaches.
@@ -188,25 +230,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .select("cell", "key")
         .distinct()
     )
-    first = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    wanted = cells.select("key").distinct().join(first, "key")
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).join(wanted.select("doc_id", "key"), "doc_id")
-    # A cell of more than one block is compared block by block.
-    sized = cells.join(wanted.select("key", "n"), "key")
-    blocks = sized.groupBy("cell").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    side = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = (
-        cells.join(blocks, "cell").withColumn("side", side).withColumn("other", other)
-        .select("cell", "key", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+    distinct = sets.where("n_shingles >= 4").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("histogram").alias("histogram")
     )
+    near = cut_lineage(
+        _in_blocks(cells, distinct).join(distinct.select("key", "histogram"), "key")
+        .groupBy("cell", "i", "j").applyInArrow(_may_be_similar, "cell long, key long").distinct()
+    )
+    wanted = near.select("key").distinct().join(distinct.select("key", "doc_id"), "key")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).join(wanted, "doc_id")
     links = (
-        members.join(_shingle_rows(texts, text).dropDuplicates(["key"]), "key")
-        .groupBy("cell", "i", "j")
-        .applyInArrow(_compare, "a long, b long")
+        _in_blocks(near, distinct).join(_shingle_rows(texts, text), "key")
+        .groupBy("cell", "i", "j").applyInArrow(_linked, "a long, b long")
     )
     groups = connected_components(links).select(F.col("node").alias("key"), "component")
-    named = sets.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    named = (
+        sets.select("doc_id", "n_shingles", "key").join(groups, "key", "left")
+        .withColumn("component", F.coalesce("component", "key"))
+    )
     smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
