@@ -143,7 +143,7 @@ def pack(pieces: DataFrame) -> DataFrame:
     side by side without gaps.  Equal pieces are told apart by their order only.
     """
     spark = pieces.sparkSession
-    sized = pieces.withColumn("_size", F.ceil(F.col("length") / STEP).cast("int"))
+    sized = cut_lineage(pieces.withColumn("_size", F.ceil(F.col("length") / STEP).cast("int")))
     placed = cut_lineage(
         ordered_scan(sized, [F.col("doc_id"), F.col("start")], ["_size"])
         .withColumn("_rank", F.col("row_in_group") - 1).drop("row_in_group", "group_rows")

@@ -1,19 +1,30 @@
-"""Fast encoding of many texts with a ``tokenizers`` vocabulary whose tokens
-never hold white space and that has the special token ``<|endoftext|>``."""
+"""Fast encoding of many texts with a byte-level ``tokenizers`` vocabulary that
+drops white space and encodes words on their own."""
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a Python worker remembers, some 200 MB at most.
-REMEMBERED_WORDS = 1_000_000
+#: Words, and stems of words, whose ids a Python worker remembers: some 100 MB.
+REMEMBERED = 300_000
 #: Marks that no rule joins to the letters before them.
 _MARKS = ".,;:!?*#$%&)"
-_BETWEEN, _AT_ONCE = "<|endoftext|>", 1000
+
+
+def _byte_letters() -> list[str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it
+    is visible in Latin-1, else the next free one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    free = iter(range(0x100, 0x200))
+    return [chr(b if b in visible else next(free)) for b in range(256)]
+
+
+_LETTERS = dict(enumerate(_byte_letters()))
 
 
 def read_vocabulary(path: str) -> str:
@@ -23,71 +34,58 @@ def read_vocabulary(path: str) -> str:
 
 
 class WordEncoder:
-    """Encodes word by word and remembers the ids of words seen before."""
+    """Encodes word by word and remembers the ids of words seen before.
+
+    Most new words differ from known ones in capitals or in marks at their end,
+    which are tokens of their own, so stems are remembered too.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._between = self._tokenizer.token_to_id(_BETWEEN)
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, new: set[str]) -> dict[str, bytes]:
-        # One call for many words, with a special token between them, costs far
-        # less than a call for each.
-        order = [w for w in new if _BETWEEN not in w]
-        found = {}
-        for at in range(0, len(order), _AT_ONCE):
-            some = order[at : at + _AT_ONCE]
-            ids = np.array(self._ids(_BETWEEN.join(some) + _BETWEEN), "<u4")
-            ends = (4 * np.flatnonzero(ids == self._between)).tolist()
-            raw, begin = ids.tobytes(), 0
-            for w, end in zip(some, ends):
-                found[w] = raw[begin:end]
-                begin = end + 4
-        for w in new - found.keys():
-            found[w] = np.array(self._ids(w), "<u4").tobytes()
+        self._model = self._tokenizer.model
+        self._words: dict[str, bytes] = {}
+        self._stems: dict[str, bytes] = {"": b""}
+
+    def _plain(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _stem(self, stem: str) -> bytes:
+        found = self._stems.get(stem)
+        if found is None:
+            if stem.isalpha():  # one word for the model, so nothing needs to be split
+                written = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_LETTERS)
+                found = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(written)])
+            else:
+                found = self._plain(stem)
+            if len(self._stems) < REMEMBERED:
+                self._stems[stem] = found
         return found
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _with_marks(self, new: set[str]) -> dict[str, bytes]:
-        """Encode new words.  Most differ from known ones only in capitals or in
-        marks at their end, which are tokens of their own."""
-        parts = {}
-        for w in new:
-            stem = w.rstrip(_MARKS)
-            if stem.isalpha():
-                parts[w] = (stem.lower() if stem.isascii() else stem), w[len(stem) :]
-            else:
-                parts[w] = w, ""
-        known = _Either(self._known, self._encode({p for pair in parts.values() for p in pair if p not in self._known}))
-        return {w: known[stem] + known[marks] for w, (stem, marks) in parts.items()}
+    def _new(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if stem.isascii() and stem.isalpha():
+            found = self._stem(stem.lower()) + self._stem(word[len(stem) :])
+        elif stem.isalpha() and unicodedata.is_normalized("NFC", stem):
+            found = self._stem("".join([c.lower() for c in stem])) + self._stem(word[len(stem) :])
+        else:
+            found = self._plain(word)
+        if len(self._words) < REMEMBERED:
+            self._words[word] = found
+        return found
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; null is empty."""
-        split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        new = {w for ws in split for w in ws if w not in self._known}
-        ids = self._with_marks(new)
-        if len(self._known) + len(ids) <= REMEMBERED_WORDS:
-            self._known.update(ids)
-            ids = self._known
-        else:
-            ids = _Either(self._known, ids)
-        return [b"".join(map(ids.__getitem__, ws)) for ws in split]
-
-
-class _Either(dict):
-    """Looks words up in two tables without copying either."""
-
-    def __init__(self, first: dict[str, bytes], second: dict[str, bytes]):
-        super().__init__(second)
-        self._first = first
-
-    def __missing__(self, word: str) -> bytes:
-        return self._first[word]
+        known, new, out = self._words.get, self._new, []
+        for text in texts:
+            words = text.replace("\n", " ").split(" ") if text else []
+            ids = list(map(known, words))
+            if None in ids:
+                ids = [new(w) if i is None else i for w, i in zip(words, ids)]
+            out.append(b"".join(ids))
+        return out
 
 
 @lru_cache(maxsize=2)
