@@ -46,6 +46,7 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model
+        self.size = self._tokenizer.get_vocab_size()
         self._words: dict[str, bytes] = {}
         self._stems: dict[str, bytes] = {"": b""}
 
