@@ -82,5 +82,5 @@ def get_id(v: Column, key: str) -> Column:
     s = F.try_variant_get(x, "$", "string")
     return (
         F.when(json_kind(x) == "integer", F.try_variant_get(x, "$", "bigint"))
-        .when((variant_type(x) == "STRING") & s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+        .when((variant_type(x) == "STRING") & s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint"))
     )

@@ -21,10 +21,10 @@ def round_double(c: str | Column, scale: int) -> Column:
     return round_half_away(c, scale).cast("double")
 
 
-def exact_mean(c: str | Column, scale: int = 2) -> Column:
-    """Mean of a column holding values with at most ``scale`` decimals, taken
-    on decimals so that a later rounding is exact."""
-    return F.avg(col_of(c).cast(f"decimal(20,{scale})"))
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a column taken on decimals (ten places are kept), so that
+    rounding the result is exact."""
+    return F.avg(col_of(c).cast("decimal(20,10)"))
 
 
 def least_strict(*cols: str | Column) -> Column:
@@ -45,5 +45,6 @@ def greatest_strict(*cols: str | Column) -> Column:
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
-    """Elapsed seconds between two timestamps, with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", col_of(earlier), col_of(later)) / F.lit(1_000_000)
+    """Elapsed seconds between two wall times, with microsecond precision and
+    without regard to the session's time zone."""
+    return (col_of(later) - col_of(earlier)).cast("interval second").cast("decimal(20,6)").cast("double")

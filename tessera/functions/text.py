@@ -13,7 +13,13 @@ def col_of(c: str | Column) -> Column:
 def norm(c: str | Column) -> Column:
     """Trimmed and lower-cased text: the comparison key for codes, emails and
     categories typed by people."""
-    return F.lower(F.trim(col_of(c)))
+    return F.lower(F.btrim(col_of(c), F.lit(" \t\n\r\f\v")))
+
+
+def folded(c: str | Column) -> Column:
+    """Text for comparing names whatever their case: lower case, with the
+    sharp s as ss and the closing sigma as any other."""
+    return F.replace(F.translate(F.lower(col_of(c)), "ς", "σ"), F.lit("ß"), F.lit("ss"))
 
 
 def norm_or(c: str | Column, default: str) -> Column:

@@ -1,10 +1,10 @@
 """Walking an adjacency list (id, parent) from its roots.
 
-The walk is a loop of frontier joins, one per level: level k+1 is the set of
-rows whose parent is in level k.  Each level is checkpointed to the shared
-folder, so the lineage stays flat however deep the tree is, and a lost
-executor recomputes at most one level.  Rows whose chain ends in a missing
-parent or in a loop are never reached, exactly as in a recursive CTE.
+Every row keeps a pointer to an ancestor and the path from there.  Each round
+joins the pointers with themselves, which doubles their distance, so a tree of
+depth d takes about log2(d) rounds.  Rounds are checkpointed to the shared
+folder, so a lost executor recomputes one round at most.  Rows whose chain ends
+in a missing parent or in a loop are never reached, exactly as in a recursive CTE.
 """
 
 from __future__ import annotations
@@ -15,56 +15,31 @@ from pyspark.sql import functions as F
 from tessera.runtime import cut_lineage
 
 
-def walk_down(
-    edges: DataFrame,
-    id_col: str,
-    parent_col: str,
-    carry: tuple[str, ...] = (),
-    max_depth: int | None = None,
-) -> DataFrame:
+def walk_down(edges: DataFrame, id_col: str, parent_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """All rows reachable from a root (NULL parent), with ``level``,
     ``root_id``, ``path_ids`` (ids from the root down, as an array) and the
-    ``carry`` columns of each row."""
-    cols = [F.col(id_col), F.col(parent_col), *[F.col(c) for c in carry]]
-    nodes = edges.select(*cols)
-    frontier = nodes.where(F.col(parent_col).isNull()).select(
-        *cols,
-        F.lit(0).cast("long").alias("level"),
-        F.col(id_col).alias("root_id"),
-        F.array(F.col(id_col)).alias("path_ids"),
-    )
-    frontier = cut_lineage(frontier)
-    levels = [frontier]
-    depth = 0
-    # A tree is never deeper than its number of rows; going past that means
-    # a cycle reached from a root (possible only with repeated ids).
-    bound = max_depth if max_depth is not None else nodes.count()
-    while depth < bound:
-        up = frontier.select(
-            F.col(id_col).alias("_up_id"),
-            F.col("level").alias("_up_level"),
-            F.col("root_id").alias("_up_root"),
-            F.col("path_ids").alias("_up_path"),
-        )
-        nxt = nodes.join(up, F.col(parent_col) == F.col("_up_id")).select(
-            *cols,
-            (F.col("_up_level") + 1).alias("level"),
-            F.col("_up_root").alias("root_id"),
-            F.concat(F.col("_up_path"), F.array(F.col(id_col))).alias("path_ids"),
+    ``carry`` columns of each row.
+
+    A cycle that a root reaches, which takes repeated ids, raises ValueError.
+    """
+    cols = [id_col, parent_col, *carry]
+    state = cut_lineage(edges.select(*cols, F.col(parent_col).alias("_up"), F.array(id_col).alias("path_ids")))
+    rows, reached, distance = state.count(), state.where("_up is null").count(), 1
+    while True:
+        above = state.select(F.col(id_col).alias("_id"), F.col("_up").alias("_next"), F.col("path_ids").alias("_above"))
+        moved = state.where("_up is not null").join(above, F.col("_up") == F.col("_id")).select(
+            *cols, F.col("_next").alias("_up"), F.concat("_above", "path_ids").alias("path_ids")
         )
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+        state = cut_lineage(state.where("_up is null").union(moved))
+        before, reached, distance = reached, state.where("_up is null").count(), 2 * distance
+        # Depths have no gaps: a round that reaches nobody new is the last.
+        if reached == before:
             break
-        levels.append(nxt)
-        frontier = nxt
-        depth += 1
-    else:
-        if max_depth is None and depth > 0:
+        if distance > 2 * rows:
             raise ValueError("the parent links reach a cycle from a root; ids must be unique")
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
-    return out
+    return state.where("_up is null").select(
+        *cols, (F.size("path_ids") - 1).cast("long").alias("level"), F.element_at("path_ids", 1).alias("root_id"), "path_ids"
+    )
 
 
 def subtree_totals(reached: DataFrame, id_col: str, value_col: str) -> DataFrame:

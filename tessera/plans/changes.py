@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import norm
 from tessera.operators.changes import (
     delete_where,
     differs,
+    insert_defaults,
     insert_ignore,
     insert_replace,
     update_where,
@@ -360,7 +361,7 @@ def audit_latest_entries(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     return (
         scan.select(
             F.col("row_in_group").alias("log_id"), "student_id", "action",
-            F.to_json(F.coalesce("new_values", "old_values")).alias("detail"),
+            F.to_json(F.coalesce("new_values", "old_values"), {"ignoreNullFields": "false"}).alias("detail"),
         )
         .orderBy(F.col("log_id").desc())
         .limit(n)
@@ -448,3 +449,66 @@ def student_view_write_through(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
     )
     return view_write_through(_student(spark, data_dir), changes)
+
+
+ADMITTED_COLUMNS = ("student_id", "first_name", "last_name", "email", "gpa", "dept_id")
+
+
+def admit_students(
+    spark: SparkSession, data_dir: str, supplied: Sequence[str] = ADMITTED_COLUMNS, out_dir: str | None = None
+) -> DataFrame:
+    """Insert the feed's new students with only the ``supplied`` columns; the
+    others take their defaults, while a supplied NULL stays NULL.
+
+    Stores the student table with the new rows and the rejected rows with their
+    reason; returns the new rows.
+    """
+    students = _student(spark, data_dir)
+    incoming = insert_defaults(
+        _changes(spark, data_dir).where("op = 'insert'").select("change_id", *supplied), students.schema, {"gpa": 0.0, "status": "active"}
+    )
+    filled = F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("email").isNotNull()
+    first = incoming.where(filled).groupBy("student_id").agg(F.min("change_id").alias("_first"))
+    known = students.select("student_id", F.lit(True).alias("_known")).distinct()
+    reason = (
+        F.when(~filled, "value_missing").when(F.col("_known"), "key_exists")
+        .when(F.col("change_id") != F.col("_first"), "key_taken")
+    )
+    judged = cut_lineage(
+        incoming.join(first, "student_id", "left").join(known, "student_id", "left").withColumn("reason", reason)
+    )
+    accepted = judged.where("reason is null").select(*students.columns)
+    out_dir = out_dir or fresh_output_dir(spark, "admit_students")
+    write_version(students.union(accepted), f"{out_dir}/student")
+    write_version(judged.where("reason is not null").select("change_id", "student_id", "reason"), f"{out_dir}/rejected")
+    return accepted
+
+
+ADMIT_STUDENTS_SQL = """
+WITH v AS (SELECT * FROM student_change WHERE op = 'insert' AND first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL
+             AND student_id NOT IN (SELECT student_id FROM student WHERE student_id IS NOT NULL)
+           QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY change_id) = 1)
+SELECT student_id, first_name, last_name, email, NULL::DATE AS birth_date, gpa, dept_id, 'active' AS status FROM v
+"""
+
+
+def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every student and the time in which it held.
+
+    A student's versions are few, so they are numbered in a plain window.
+    """
+    students, changes = _student(spark, data_dir), _changes(spark, data_dir)
+    applied = replay_student_changes(students, changes).where(F.col("_kind") == "audit")
+    values = [F.col(f"new_values.{c}").alias(c) for c in STUDENT_VALUE_COLS]
+    steps = applied.select("student_id", "batch_id", "change_id", "action", *values).join(
+        changes.select("change_id", F.col("changed_at").alias("valid_from")), "change_id"
+    )
+    start = students.select("student_id", *STUDENT_VALUE_COLS, F.lit("START").alias("action"))
+    order = Window.partitionBy("student_id").orderBy(F.col("batch_id").asc_nulls_first(), F.col("change_id").asc_nulls_first())
+    return (
+        steps.unionByName(start, allowMissingColumns=True)
+        .withColumn("version", F.count_if(F.col("action") != "DELETE").over(order))
+        .withColumn("valid_to", F.lead("valid_from").over(order))
+        .where("action <> 'DELETE'")
+        .select("student_id", "version", *STUDENT_VALUE_COLS, "change_id", "valid_from", "valid_to")
+    )

@@ -3,23 +3,22 @@ balances forward with compound interest.
 
 Posting is sequential by definition: a batch is accepted only if no account
 ends negative given the batches accepted before it.  Rather than looping over
-batches, ``post_transfers`` iterates to the fixed point of
-
-    accepted(b) = no account of b ends negative, given accepted(b') for b' < b
-
-starting from "all accepted".  Every pass is one distributed job (a running
-sum per account, ordered by batch, via ``ordered_scan``), and after pass k the
-first k batches are certainly final, so it converges; in practice after a
-handful of passes, because a decision only moves when an earlier batch that
-shares an account changed.
+batches, ``batch_decisions`` keeps the lowest and the highest balance that each
+account can have before each batch, whatever becomes of the open batches before
+it.  A batch that even the lowest balances can pay is accepted, one that the
+highest can't is rejected, and both narrow the bounds of the next pass.  Every
+pass is one distributed running sum per account over the batches still open; the
+first open batch is always decided, so the passes end.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequence import ordered_scan, range_ordered, scan_keys
+from tessera.operators.sequence import PART, POS, ordered_scan, range_ordered, scan_keys
 from tessera.runtime import cut_lineage, fresh_output_dir
 from tessera.sources.store import read_current, write_version
 from tessera.sources.tables import read_table
@@ -47,33 +46,47 @@ def transfer_legs(transfers: DataFrame) -> DataFrame:
     return legs.where(F.col("account_id").isNotNull()).groupBy("batch_id", "account_id").agg(F.sum("delta").alias("delta"))
 
 
-def batch_decisions(legs: DataFrame, max_passes: int = 10_000) -> DataFrame:
-    """(batch_id, accepted) for every batch, by fixed-point iteration."""
+def batch_decisions(legs: DataFrame) -> DataFrame:
+    """(batch_id, accepted) for every batch that has legs."""
     order, groups = [F.col("batch_id").asc()], ["account_id"]
-    placed = range_ordered(legs, scan_keys(order, groups))
-    status = cut_lineage(placed.select("batch_id").distinct().withColumn("accepted", F.lit(True)))
-    for _ in range(max_passes):
-        with_status = placed.join(status, "batch_id").withColumn(
-            "applied", F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(0))
+    # fixed: the leg's batch was accepted in the last pass; base: what accepted
+    # batches before the leg have added up to until then.
+    rows = range_ordered(legs, scan_keys(order, groups)).withColumns({"fixed": F.lit(False), "base": F.lit(0).cast("long")})
+    decided = []
+    while True:
+        delta, fixed, none = F.col("delta"), F.col("fixed"), F.lit(0)
+        moves = rows.withColumns({
+            "low": F.when(fixed, delta).otherwise(F.least(delta, none)),
+            "high": F.when(fixed, delta).otherwise(F.greatest(delta, none)),
+            "sure": F.when(fixed, delta).otherwise(none),
+        })
+        scan = ordered_scan(moves, order, group_by=groups, sum_cols=["low", "high", "sure"], presorted=True)
+        still = scan.where(~fixed)
+        lowest = F.col("base") + F.col("cum_low") - F.col("low") + delta
+        highest = F.col("base") + F.col("cum_high") - F.col("high") + delta
+        verdict = still.groupBy("batch_id").agg(
+            F.when(F.min(lowest) >= 0, True).when(F.min(highest) < 0, False).alias("accepted")
         )
-        scan = ordered_scan(with_status, order, group_by=groups, sum_cols=["applied"], presorted=True)
-        before = F.col("cum_applied") - F.col("applied")
-        new = cut_lineage(
-            scan.groupBy("batch_id")
-            .agg((F.count_if(before + F.col("delta") < 0) == 0).alias("accepted"))
-            .join(status.withColumnRenamed("accepted", "_old"), "batch_id")
+        rows = cut_lineage(
+            still.withColumn("base", F.col("base") + F.col("cum_sure")).join(verdict, "batch_id")
+            .select(*groups, "batch_id", "delta", "base", PART, POS, "accepted")
         )
-        status = new.select("batch_id", "accepted")
-        if new.where(F.col("accepted") != F.col("_old")).isEmpty():
-            return status
-    raise RuntimeError("transfer posting did not reach a fixed point")
+        decided.append(rows.where("accepted is not null").select("batch_id", "accepted").distinct())
+        rows = rows.where("coalesce(accepted, true)").withColumn("fixed", F.col("accepted").isNotNull()).drop("accepted")
+        if rows.where(~F.col("fixed")).isEmpty():
+            return reduce(DataFrame.union, decided)
 
 
 def post_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post transfer batches whole or not at all; store every batch's status
     and the new balances, and return the balances."""
-    legs = transfer_legs(read_table(spark, data_dir, "transfer"))
-    status = batch_decisions(legs)
+    transfers = read_table(spark, data_dir, "transfer")
+    legs = transfer_legs(transfers)
+    # A batch without a valid transfer changes nothing and is accepted.
+    status = cut_lineage(
+        transfers.select("batch_id").distinct().join(batch_decisions(legs), "batch_id", "left")
+        .select("batch_id", F.coalesce("accepted", F.lit(True)).alias("accepted"))
+    )
     balances = (
         legs.join(status, "batch_id")
         .groupBy("account_id")

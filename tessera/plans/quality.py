@@ -261,7 +261,8 @@ REGISTRY_CHECKS = {
 
 def checked_load(spark: SparkSession, data_dir: str, checks: dict, out_dir: str) -> DataFrame:
     """Load tables with declared types, check rules and references, store
-    accepted rows per table and every (table, row, reason) rejection."""
+    accepted rows per table and every rejected row with its values, once per
+    reason; return (table, row, reason)."""
     rejections = None
     for table, (rules, refs) in checks.items():
         df = _t(spark, data_dir, table)
@@ -275,10 +276,13 @@ def checked_load(spark: SparkSession, data_dir: str, checks: dict, out_dir: str)
         flagged = cut_lineage(flagged.withColumn("_reasons", failed_rules(named)))
         accepted = flagged.where(F.size("_reasons") == 0).select(*df.columns)
         write_version(accepted, f"{out_dir}/accepted/{table}")
-        rej = flagged.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.explode("_reasons").alias("reason"))
+        rej = flagged.where(F.size("_reasons") > 0).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.explode("_reasons").alias("reason"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_values"),
+        )
         rejections = rej if rejections is None else rejections.unionByName(rej)
     write_version(rejections, f"{out_dir}/rejected")
-    return rejections
+    return rejections.drop("row_values")
 
 
 def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

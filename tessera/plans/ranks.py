@@ -15,8 +15,10 @@ from tessera.functions.numeric import exact_mean, round_half_away
 from tessera.functions.rules import REPORT_GRADES, ladder, scholarship_amount
 from tessera.functions.text import full_name
 from tessera.operators.sequence import ntile, ordered_scan, percent_rank
+from tessera.plans.registry import avg2_sql
 from tessera.sources.tables import read_table
 
+
 def gpa_desc() -> list:
     """GPA from high to low, NULL last, ties by student id."""
     return [F.col("gpa").desc_nulls_last(), F.col("student_id").asc()]
@@ -191,7 +193,7 @@ def student_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-student report card: grade, scholarship, class and department
     rank, percentile and position against the rounded class average."""
     class_avg = read_table(spark, data_dir, "student").agg(
-        F.round(exact_mean("gpa", 2), 2).cast("double").alias("class_avg")
+        F.round(exact_mean("gpa"), 2).cast("double").alias("class_avg")
     )
     rows = _class_rows(spark, data_dir).select(
         "student_id", full_name().alias("student_name"), "dept_name", "dept_id", "gpa"
@@ -222,13 +224,8 @@ def student_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _avg2(c: str) -> str:
-    s, n = f"sum(round({c} * 100))", f"count({c})"
-    return f"(sign({s}) * floor((2 * abs({s}) + {n}) / (2 * {n})) / 100.0)"
-
-
 STUDENT_SCORECARD_SQL = f"""
-WITH a AS (SELECT {_avg2('gpa')} AS class_avg FROM student),
+WITH a AS (SELECT {avg2_sql('gpa')} AS class_avg FROM student),
 r AS (SELECT s.*, d.dept_name FROM student s JOIN department d USING (dept_id))
 SELECT student_id, first_name || ' ' || last_name AS student_name, dept_name, gpa,
   CASE WHEN gpa >= 3.7 THEN 'A' WHEN gpa >= 3.3 THEN 'B+' WHEN gpa >= 3.0 THEN 'B' WHEN gpa >= 2.0 THEN 'C' ELSE 'F' END AS grade,

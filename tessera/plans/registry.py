@@ -26,16 +26,14 @@ def semester_column(semester: str) -> str:
 
 
 def avg2_sql(c: str) -> str:
-    """DuckDB text for the mean of a two-decimal column rounded half away
-    from zero to two places, computed on integers so it is exact."""
-    s, n = f"sum(round({c} * 100))", f"count({c})"
-    return (
-        f"(CASE WHEN {n} > 0 THEN sign({s}) * floor((2 * abs({s}) + {n}) / (2 * {n})) / 100.0 END)"
-    )
+    """DuckDB text for the mean of a column rounded half away from zero to two
+    places, computed on integers so it is exact."""
+    s, n = f"sum(CAST(round({c} * 1e10) AS HUGEINT))", f"(count({c}) * 100000000)"
+    return f"(CASE WHEN count({c}) > 0 THEN sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) / 100.0 END)"
 
 
 def _round2_mean(c: str) -> F.Column:
-    return F.round(exact_mean(c, 2), 2).cast("double")
+    return F.round(exact_mean(c), 2).cast("double")
 
 
 def _t(spark, data_dir, name):
@@ -259,7 +257,7 @@ def department_stats_for(spark: SparkSession, data_dir: str, dept_id: int = 1) -
         SELECT d.dept_id, d.dept_name, s.students, s.avg_gpa, s.min_gpa, s.max_gpa
         FROM {dview} d CROSS JOIN (
           SELECT count(*) AS students,
-                 CAST(round(avg(CAST(gpa AS DECIMAL(20,2))), 2) AS DOUBLE) AS avg_gpa,
+                 CAST(round(avg(CAST(gpa AS DECIMAL(20,10))), 2) AS DOUBLE) AS avg_gpa,
                  min(gpa) AS min_gpa, max(gpa) AS max_gpa
           FROM {view} WHERE dept_id = :dept_id) s
         WHERE d.dept_id = :dept_id
@@ -426,7 +424,7 @@ def students_in_richest_department_courses(spark: SparkSession, data_dir: str) -
     courses = _t(spark, data_dir, "course").join(F.broadcast(richest), "dept_id", "left_semi").select("course_id")
     taken = (
         _t(spark, data_dir, "enrollment")
-        .join(F.broadcast(courses), "course_id", "left_semi")
+        .join(courses, "course_id", "left_semi")
         .groupBy("student_id")
         .agg(F.count_distinct("course_id").alias("courses"))
     )
@@ -774,7 +772,8 @@ def weighted_scores(marks: DataFrame, key: str = "enrollment_id") -> DataFrame:
     """Weighted score of midterm, final and project marks (30/30/40),
     rounded half away from zero to two places, and an eight-band letter
     taken from the unrounded score.  Arithmetic is on decimals, so a score
-    of exactly 89.995 rounds up and exactly 90 earns the top band."""
+    of exactly 89.995 rounds up and exactly 90 earns the top band.  Without
+    all three marks there is neither."""
     raw = None
     for c, w in MARK_WEIGHTS.items():
         term = F.col(c).cast("decimal(10,2)") * F.lit(w).cast("decimal(3,2)")
@@ -782,5 +781,57 @@ def weighted_scores(marks: DataFrame, key: str = "enrollment_id") -> DataFrame:
     return marks.select(
         key, *MARK_WEIGHTS,
         F.round(raw, 2).cast("double").alias("weighted_score"),
-        ladder(raw, MARK_BANDS, "FF").alias("letter"),
+        F.when(raw.isNotNull(), ladder(raw, MARK_BANDS, "FF")).alias("letter"),
+    )
+
+
+def weighted_course_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted score of every enrolment that has marks."""
+    return weighted_scores(_t(spark, data_dir, "course_mark"))
+
+
+WEIGHTED_COURSE_SCORE_SQL = """
+WITH m AS (SELECT *, midterm::DECIMAL(10,2) * 0.30 + final_exam::DECIMAL(10,2) * 0.30 + project::DECIMAL(10,2) * 0.40 AS s FROM course_mark)
+SELECT enrollment_id, midterm, final_exam, project, round(s, 2)::DOUBLE AS weighted_score,
+  CASE WHEN s >= 90 THEN 'AA' WHEN s >= 85 THEN 'BA' WHEN s >= 80 THEN 'BB' WHEN s >= 75 THEN 'CB' WHEN s >= 65 THEN 'CC'
+       WHEN s >= 55 THEN 'DC' WHEN s >= 50 THEN 'DD' WHEN s IS NOT NULL THEN 'FF' END AS letter
+FROM m
+"""
+
+
+def student_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits and credit-weighted averages per student and semester, for the
+    semester and for all up to then."""
+    points = F.try_element_at(F.create_map(*[F.lit(x) for g, p in zip("ABCDF", (4, 3, 2, 1, 0)) for x in (g, p)]), "grade")
+    term = F.element_at(F.create_map(*map(F.lit, ("Spring", 1, "Summer", 2, "Fall", 3))), F.substring("semester", 6, 10))
+    credits = F.col("credits")
+    taken = (
+        _t(spark, data_dir, "enrollment").where(F.col("semester").rlike(r"\A[0-9]{4}-(Spring|Summer|Fall)\z"))
+        .join(_t(spark, data_dir, "course").where(credits.between(1, 6)).select("course_id", "credits"), "course_id")
+        .withColumn("points", points).where("points is not null")
+    )
+    terms = taken.groupBy("student_id", "semester").agg(
+        F.sum(credits).alias("attempted"), F.sum(F.when(F.col("points") > 0, credits).otherwise(0)).alias("earned"),
+        F.sum(F.col("points") * credits).alias("quality"),
     )
+    # One row per semester remains, so a student's window is short.
+    so_far = Window.partitionBy("student_id").orderBy(F.substring("semester", 1, 4), term)
+    total = {c: F.sum(c).over(so_far) for c in ("attempted", "earned", "quality")}
+    return terms.select(
+        "student_id", "semester", F.col("attempted").alias("credits_attempted"), F.col("earned").alias("credits_earned"),
+        (F.col("quality") / F.col("attempted")).alias("term_gpa"), total["earned"].alias("total_earned"),
+        (total["quality"] / total["attempted"]).alias("cumulative_gpa"),
+    )
+
+
+STUDENT_TRANSCRIPT_SQL = """
+WITH e AS (SELECT student_id, semester, credits AS c, CASE grade WHEN 'A' THEN 4 WHEN 'B' THEN 3 WHEN 'C' THEN 2 WHEN 'D' THEN 1 WHEN 'F' THEN 0 END AS p,
+             left(semester, 4) || CASE substr(semester, 6) WHEN 'Spring' THEN '1' WHEN 'Summer' THEN '2' ELSE '3' END AS o
+           FROM enrollment JOIN course USING (course_id)
+           WHERE credits BETWEEN 1 AND 6 AND regexp_full_match(semester, '[0-9]{4}-(Spring|Summer|Fall)')),
+t AS (SELECT student_id, semester, o, sum(c) AS a, sum(CASE WHEN p > 0 THEN c ELSE 0 END) AS g, sum(p * c) AS q
+      FROM e WHERE p IS NOT NULL GROUP BY ALL)
+SELECT student_id, semester, a::BIGINT AS credits_attempted, g::BIGINT AS credits_earned, q / a AS term_gpa,
+       (sum(g) OVER w)::BIGINT AS total_earned, (sum(q) OVER w) / (sum(a) OVER w) AS cumulative_gpa
+FROM t WINDOW w AS (PARTITION BY student_id ORDER BY o)
+"""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
-from tessera.functions.numeric import least_strict, round_half_away
+from tessera.functions.numeric import least_strict, round_half_away, seconds_between
 from tessera.functions.rules import DISCOUNTS, ladder, lookup
-from tessera.functions.text import full_name, money_text, norm, norm_or
+from tessera.functions.text import folded, full_name, money_text, norm, norm_or
 from tessera.sources.tables import read_table
 
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
@@ -447,8 +447,8 @@ def shopper_name_search(
 ) -> DataFrame:
     """Shoppers whose last name starts with, ends with, contains or does not
     contain a literal fragment, ignoring case."""
-    name = F.lower(F.col("last_name"))
-    frag = F.lower(F.lit(fragment))
+    name = folded("last_name")
+    frag = folded(F.lit(fragment))
     conds = {
         "prefix": name.startswith(frag),
         "suffix": name.endswith(frag),
@@ -464,7 +464,7 @@ def shopper_name_search(
 
 SHOPPER_NAME_SEARCH_SQL = """
 SELECT customer_id, first_name, last_name, email FROM shopper
-WHERE contains(lower(last_name), lower('ka'))
+WHERE contains(replace(replace(lower(last_name), 'ß', 'ss'), 'ς', 'σ'), 'ka')
 """
 
 
@@ -582,7 +582,7 @@ def shopper_contact_card(spark: SparkSession, data_dir: str) -> DataFrame:
         F.char_length(name).cast("long").alias("name_length"),
         F.when(at > 0, norm(F.expr("substr(email, instr(email, '@') + 1)"))).alias("email_domain"),
         F.regexp_replace("phone", " ", "").alias("phone_digits"),
-        F.concat(F.format_string("%-20s", name), F.lit(" "), F.coalesce("city", F.lit("-"))).alias("card"),
+        F.concat(F.rpad(name, F.greatest(F.lit(20), F.char_length(name)), " "), F.lit(" "), F.coalesce("city", F.lit("-"))).alias("card"),
     )
 
 
@@ -686,7 +686,6 @@ def order_date_parts(spark: SparkSession, data_dir: str, as_of: str = "2026-01-0
     """Calendar parts, shifted dates and whole-day age of each order."""
     now = F.lit(as_of).cast("timestamp_ntz")
     d = F.to_date("order_date")
-    micros = F.timestamp_diff("MICROSECOND", F.col("order_date"), now)
     return read_table(spark, data_dir, "shop_order").select(
         "order_id",
         F.date_format("order_date", "yyyy").alias("year"),
@@ -696,7 +695,7 @@ def order_date_parts(spark: SparkSession, data_dir: str, as_of: str = "2026-01-0
         F.date_add(d, 7).alias("plus_7_days"),
         F.trunc(d, "month").alias("month_start"),
         F.add_months(d, -1).alias("minus_1_month"),
-        (micros / F.lit(86_400_000_000)).cast("long").alias("age_days"),
+        (seconds_between(now, "order_date") / 86_400).cast("long").alias("age_days"),
         F.to_date(now).alias("as_of_date"),
     )
 

@@ -313,7 +313,8 @@ def recent_orders_extract(
     extract = orders.join(shopper, "customer_id", "left").select("order_id", "customer_id", "order_date", "email_key")
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_dir = out_dir or fresh_output_dir(spark, "recent_orders_extract")
-    write_version(extract.repartitionByRange(n, "email_key"), out_dir, sort_within=["email_key", "order_id"])
+    # The order id splits the orders of one busy shopper, or of none.
+    write_version(extract.repartitionByRange(n, "email_key", "order_id"), out_dir, sort_within=["email_key", "order_id"])
     return read_current(spark, out_dir)
 
 
@@ -346,7 +347,7 @@ def bucketed_order_join(
     for name, df in sources.items():
         table = f"tessera_bucketed_{name}_{tag}"
         (
-            df.write.bucketBy(n, "order_id").sortBy("order_id")
+            df.repartition(n, "order_id").write.bucketBy(n, "order_id").sortBy("order_id")
             .option("path", f"{out_dir}/{name}").mode("errorifexists").saveAsTable(table)
         )
         names[name] = table

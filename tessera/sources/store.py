@@ -33,7 +33,9 @@ def spread_for_partitioned_write(df: DataFrame, partition_col: str, rows_per_fil
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_buckets")
     )
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
-    return df.join(F.broadcast(sizes), partition_col).repartition(n, F.col(partition_col), salt).drop("_buckets")
+    sizes = sizes.withColumnRenamed(partition_col, "_value")
+    sized = df.join(F.broadcast(sizes), F.col(partition_col).eqNullSafe(F.col("_value")))
+    return sized.repartition(n, F.col(partition_col), salt).drop("_buckets", "_value")
 
 
 def write_version(

@@ -44,6 +44,7 @@ SCHEMAS: dict[str, StructType] = {
     "order_item": _schema(
         ("item_id", L), ("order_id", L), ("product_id", L), ("quantity", L), ("unit_price", L),
     ),
+    "order_status_history": _schema(("history_id", L), ("order_id", L), ("status", S), ("changed_at", TS)),
     "app_event": _schema(("event_id", L), ("event_type", S), ("ts", TS), ("data", S)),
     "student": _schema(
         ("student_id", L), ("first_name", S), ("last_name", S), ("email", S),
@@ -52,6 +53,7 @@ SCHEMAS: dict[str, StructType] = {
     "enrollment": _schema(
         ("enrollment_id", L), ("student_id", L), ("course_id", L), ("semester", S), ("grade", S),
     ),
+    "course_mark": _schema(("enrollment_id", L), ("midterm", D), ("final_exam", D), ("project", D)),
     "student_change": _schema(
         ("change_id", L), ("batch_id", L), ("op", S), ("student_id", L), ("first_name", S),
         ("last_name", S), ("email", S), ("gpa", D), ("dept_id", L), ("status", S),
@@ -74,9 +76,11 @@ FILLED: dict[str, tuple[str, ...]] = {
     "shopper": ("customer_id", "email", "first_name", "last_name"),
     "shop_order": ("customer_id", "order_date", "order_id"),
     "order_item": ("item_id", "order_id", "product_id", "quantity", "unit_price"),
+    "order_status_history": ("changed_at", "history_id", "order_id"),
     "app_event": ("data", "event_id", "event_type", "ts"),
     "student": ("email", "first_name", "last_name", "student_id"),
     "enrollment": ("course_id", "enrollment_id", "semester", "student_id"),
+    "course_mark": ("enrollment_id",),
     "student_change": ("batch_id", "change_id", "changed_at", "op", "student_id"),
     "staff": ("emp_id", "name"),
     "transfer": ("amount_cents", "batch_id", "requested_at", "to_account_id", "transfer_id"),
@@ -84,7 +88,11 @@ FILLED: dict[str, tuple[str, ...]] = {
 
 SHOP_TABLES = ("product", "shopper", "shop_order", "order_item")
 REGISTRY_TABLES = ("department", "course", "student", "enrollment", "staff")
-ALL_TABLES = tuple(SCHEMAS)
+#: What counts and backups cover.
+ALL_TABLES = (
+    "department", "course", "product", "shopper", "shop_order", "order_item", "app_event", "student", "enrollment",
+    "student_change", "staff", "transfer",
+)
 
 
 def table_path(data_dir: str, name: str) -> str:

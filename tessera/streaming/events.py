@@ -16,7 +16,7 @@ Both jobs read arriving Parquet files with a declared schema and write with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -45,7 +45,9 @@ def event_stream(spark: SparkSession, source_dir: str, pattern: str = "app_event
 def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -139,12 +141,18 @@ _SEEN_SCHEMA = "event_id long, hour_start timestamp_ntz, event_type string, user
 _HOURLY_SCHEMA = "hour_start timestamp_ntz, event_type string, events long, users long, batch_id long"
 
 
+def _hour(ts: str) -> Column:
+    """The full hour of a wall time, whatever the session's time zone."""
+    parts = [f(ts) for f in (F.year, F.month, F.dayofmonth, F.hour)]
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
 def _count_batch(seen_dir: str, hourly_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         c = classify(batch.dropDuplicates(["event_id"])).where(F.col("type_key").isin(*EVENT_TYPES))
         rows = c.select(
-            "event_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"),
+            "event_id", _hour("ts").alias("hour_start"),
             F.col("type_key").alias("event_type"), "user_id", F.to_date("ts").alias("event_date"),
         ).persist()
         dates = _batch_dates(rows)

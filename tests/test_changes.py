@@ -167,3 +167,23 @@ def test_replay_splits_hot_keys_across_partitions(spark, parts):
             assert _nn(final[k][c]) == _nn(row[c]), (k, c)
     assert sum(r["_kind"] == "audit" for r in out) == n_audit
     assert sum(r["_kind"] == "reject" for r in out) == n_reject
+
+
+def test_student_history_keeps_every_version(spark, small_dir):
+    from tessera.plans.changes import student_history
+
+    students = [r.asDict() for r in read_table(spark, small_dir, "student").collect()]
+    changes = [r.asDict() for r in read_table(spark, small_dir, "student_change").collect()]
+    _, audit, _ = brute.replay(students, changes)
+    by_id = {c["change_id"]: c for c in changes}
+    versions = {s["student_id"]: [[*(s[v] for v in brute.VALUE_COLS), None, None, None]] for s in students}
+    for change_id, _, _, new in audit:
+        c = by_id[change_id]
+        mine = versions.setdefault(c["student_id"], [])
+        if mine and mine[-1][-1] is None:
+            mine[-1][-1] = c["changed_at"]
+        if new is not None:
+            mine.append([*(new[v] for v in brute.VALUE_COLS), change_id, c["changed_at"], None])
+    expected = {(k, i + 1): tuple(v) for k, vs in versions.items() for i, v in enumerate(vs)}
+    got = {(r[0], r[1]): tuple(r[2:]) for r in student_history(spark, small_dir).collect()}
+    assert got == expected
