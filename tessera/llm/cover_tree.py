@@ -30,6 +30,8 @@ BLOCK_VECTORS = 4096
 RADII = (1.0, 0.5, 0.25, 0.125)
 #: Rounding may move a distance by less than this.
 _SAFE = 1e-6
+#: The same for a cosine in single precision.
+_ROUGH = 1e-4
 
 
 def _unit(vector: list | None) -> bytes | None:
@@ -95,16 +97,18 @@ def dual_traversal(a: np.ndarray, a_levels: list, b: np.ndarray, b_levels: list)
     limit = float(_apart(np.array(MIN_COSINE)))
     i, j = None, None
     for level, (na, nb) in enumerate(zip(a_levels, b_levels)):
+        ra, rb = covering_radii(a, na), covering_radii(b, nb)
         if i is None:
-            cosine = a[na[:, 0]] @ b[nb[:, 0]].T
-            ra, rb = covering_radii(a, na), covering_radii(b, nb)
-            i, j = np.nonzero(_apart(cosine) <= limit + ra[:, None] + rb[None, :] + _SAFE)
-            cosine = cosine[i, j]
-        else:
-            ra, rb = covering_radii(a, na), covering_radii(b, nb)
-            cosine = np.concatenate([np.empty(0)] + [
-                np.einsum("ij,ij->i", a[na[i[k : k + 65536], 0]], b[nb[j[k : k + 65536], 0]]) for k in range(0, len(i), 65536)
-            ])
+            # The first levels meet as a whole: in single precision, with room
+            # for its error, since this only drops pairs.
+            least = np.add.outer((ra + limit).astype(np.float32), rb.astype(np.float32))
+            least *= least
+            least *= -0.5
+            least += 1 - _ROUGH
+            i, j = np.nonzero(a[na[:, 0]].astype(np.float32) @ b[nb[:, 0]].astype(np.float32).T >= least)
+        cosine = np.concatenate([np.empty(0)] + [
+            np.einsum("ij,ij->i", a[na[i[k : k + 65536], 0]], b[nb[j[k : k + 65536], 0]]) for k in range(0, len(i), 65536)
+        ])
         if level == len(a_levels) - 1:
             whole, some = cosine >= MIN_COSINE, np.zeros(len(i), bool)
         else:
