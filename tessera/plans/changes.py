@@ -346,8 +346,9 @@ def _snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 def student_audit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit records between the student table and the table after the first
     change batch is applied with guards."""
-    before = _student(spark, data_dir)
     first = _first_batch(_changes(spark, data_dir))
+    # Nobody else can differ.
+    before = _student(spark, data_dir).join(first.select("student_id").distinct(), "student_id", "left_semi")
     replayed = replay_student_changes(before, first)
     after = replayed.where(F.col("_kind") == "final").select(*STUDENT_COLS)
     return _snapshot_diff(before, after)

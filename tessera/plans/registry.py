@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import exact_mean
 from tessera.functions.rules import RULE_GRADES, SCHOLARSHIPS, STANDING, ladder, scholarship_amount, scholarship_name
 from tessera.functions.text import full_name, norm
-from tessera.runtime import fresh_output_dir
+from tessera.runtime import kept_output_dir
 from tessera.sources.store import read_current, write_version
 from tessera.sources.tables import read_table, table_path
 
@@ -282,7 +282,7 @@ def refresh_department_summary(spark: SparkSession, data_dir: str, table_dir: st
         .groupBy("dept_id", "dept_name")
         .agg(F.count(F.lit(1)).alias("student_count"), _round2_mean("gpa").alias("avg_gpa"), F.max("gpa").alias("max_gpa"))
     )
-    table_dir = table_dir or fresh_output_dir(spark, "refresh_department_summary")
+    table_dir = table_dir or kept_output_dir(spark, "refresh_department_summary", data_dir)
     write_version(summary.coalesce(1), table_dir)
     return read_current(spark, table_dir)
 

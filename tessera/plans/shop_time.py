@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import seconds_between
 from tessera.functions.text import full_name, money_text, norm, norm_or
 from tessera.operators.sequence import ordered_scan, shift_join
-from tessera.runtime import fresh_output_dir
+from tessera.runtime import fresh_output_dir, kept_output_dir
 from tessera.sources.store import read_current, write_version
 from tessera.sources.tables import read_table
 
@@ -281,7 +281,7 @@ def monthly_sales_summary(spark: SparkSession, data_dir: str, table_dir: str | N
             F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue_cents"),
         )
     )
-    table_dir = table_dir or fresh_output_dir(spark, "monthly_sales_summary")
+    table_dir = table_dir or kept_output_dir(spark, "monthly_sales_summary", data_dir)
     write_version(summary.coalesce(1), table_dir)
     return read_current(spark, table_dir)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,13 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera-output/{job}/{uuid.uuid4().hex}"
 
 
+def kept_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where every run of ``job`` over ``data_dir`` stores its table,
+    so that a rerun replaces it."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tessera-tables/{job}/{source}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint in the shared folder.
 
