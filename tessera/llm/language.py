@@ -27,10 +27,12 @@ SNIPPETS_PER_LANGUAGE = 400
 SNIPPET_CHARS = 500
 DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 8_192
+SHORT_BYTES = 256
 MIN_MARGIN = 0.002
 
 UNDETERMINED = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_WORD = re.compile(rb"[^ ]+")
 
 
 def _letters(text: str) -> bytes:
@@ -82,7 +84,13 @@ def _classify(text: str | None, compressors) -> tuple[str, float, bool]:
     body = _letters(text) if text else b""
     if not body or not compressors:
         return UNDETERMINED, 0.0, False
-    blocks = [body[i : i + BLOCK_BYTES] for i in range(0, len(body), BLOCK_BYTES)]
+    if len(body) < SHORT_BYTES:
+        # Whole bytes are too coarse to tell a few words apart; the sizes of the
+        # text from each word on add up to a finer measure.  The blanks keep the
+        # encoder from storing it as it is, which it does if little is gained.
+        blocks = [body[m.start() :] + b" " * SHORT_BYTES for m in _WORD.finditer(body)]
+    else:
+        blocks = [body[i : i + BLOCK_BYTES] for i in range(0, len(body), BLOCK_BYTES)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in compressors)
     score = 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
     return sizes[0][1], score, score >= MIN_MARGIN
