@@ -42,3 +42,30 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     for i in range(1, SHINGLE_WORDS):
         h += w[i : i + n] * _FACTORS[i]
     return np.unique(mix(h))
+
+
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def batch_word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and how many each text has.
+
+    Words are found and hashed eight bytes at a time for the whole batch, which
+    is several times faster than going through them one by one.  The hashes are
+    others than those of ``word_hashes``.
+    """
+    raw = [t.encode("utf-8", "surrogatepass").lower() if t else b"" for t in texts]
+    data = np.frombuffer(b"\n" + b"\n".join(raw) + b"\n" + bytes(8), np.uint8)
+    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(blank[1:-8] != blank[:-9]) + 1
+    at, left = edges[::2], edges[1::2] - edges[::2]
+    begin = np.cumsum([1] + [len(r) + 1 for r in raw])
+    counts = np.diff(np.searchsorted(at, begin))
+    hashes = mix(left.astype(np.uint64) * _ODD)
+    every_eight, open_words = np.lib.stride_tricks.sliding_window_view(data, 8), np.arange(len(at))
+    while len(open_words):
+        part = np.ascontiguousarray(every_eight[at]).view("<u8").ravel() & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[open_words] = mix(hashes[open_words] * _ODD ^ part)
+        more = left > 8
+        open_words, at, left = open_words[more], at[more] + 8, left[more] - 8
+    return hashes, counts
