@@ -18,7 +18,7 @@ from tessera.llm.language import identify_language, train_dictionaries
 from tessera.llm.packing import pack, token_pieces
 from tessera.llm.personal_data import find_personal_data, redact
 from tessera.llm.tokens import read_vocabulary
-from tessera.runtime import fresh_output_dir
+from tessera.runtime import cut_lineage, fresh_output_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,9 +45,14 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the tokens of all documents out in training sequences."""
+    """Lay the tokens of all documents out in training sequences.
+
+    Every piece carries its ``ids``.  They are left out while places are sought,
+    which would copy them several times.
+    """
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return pack(token_pieces(docs, vocabulary))
+    pieces = cut_lineage(token_pieces(docs, vocabulary, with_ids=True).withColumn("piece", F.monotonically_increasing_id()))
+    return pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 STAGES = [

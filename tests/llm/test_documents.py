@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import (
     attention_lm, decontamination, jaccard_join, language, packing, personal_data, quality_sampling, scoring, tokens,
 )
@@ -155,6 +156,16 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     assert decontamination.leaked_items(docs, bench.limit(0)).isEmpty()
 
 
+def test_pipeline_sequences_hold_the_ids_of_every_text(spark, copies):
+    rows = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(copies, SCHEMA), "").collect()
+    ids = {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        assert len(r.ids) == r.length
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    for (i, *_), x in zip(copies, tokens.word_encoder(vocabulary()).encode([t for _, t, *_ in copies])):
+        assert ids[i] == [*np.frombuffer(x, "<u4"), packing.END_ID]
+
+
 def test_packed_pieces_rebuild_every_text(spark, copies):
     from tokenizers import Tokenizer
 
