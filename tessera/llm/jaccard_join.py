@@ -39,6 +39,8 @@ from tessera.runtime import cut_lineage
 PERCENT = 80
 #: Shingles that one side of a block may hold.
 BLOCK_SHINGLES = 1_000_000
+#: Sets of either side that are compared at a time; a block of short texts holds many.
+TILE_SETS = 2048
 _SLAB = 2048
 
 
@@ -192,12 +194,21 @@ def _linked(key: tuple, table: pa.Table) -> pa.Table:
     sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
     left, right = _sides(key, table)
     links: list[tuple[int, int]] = []
-    if len(left) and len(right):
-        common = common_counts([sets[k] for k in left], [sets[k] for k in right])
-        union = size[left][:, None] + size[right][None, :] - common
-        links = spanning_links(100 * common >= PERCENT * union, keys[left], keys[right])
-    a, b = zip(*links) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    group = np.arange(len(keys))
+    for i in range(0, len(left), TILE_SETS):
+        # A side compared with itself needs each pair of tiles once.
+        for j in range(i if np.array_equal(left, right) else 0, len(right), TILE_SETS):
+            rows, columns = left[i : i + TILE_SETS], right[j : j + TILE_SETS]
+            if (group[np.r_[rows, columns]] == group[rows[0]]).all():
+                continue  # links found before connect them all
+            common = common_counts([sets[k] for k in rows], [sets[k] for k in columns])
+            union = size[rows][:, None] + size[columns][None, :] - common
+            for a, b in spanning_links(100 * common >= PERCENT * union, rows, columns):
+                if group[a] != group[b]:
+                    group[group == group[b]] = group[a]
+                    links.append((a, b))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": keys[a], "b": keys[b]})
 
 
 def _in_blocks(cells: DataFrame, sets: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ here, credentials and card numbers included, are made up for the tests."""
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -77,6 +79,23 @@ def test_similar_sets_share_a_signature():
             assert set(jaccard_join.signatures(np.sort(a))) & set(jaccard_join.signatures(np.sort(b)))
 
 
+def test_many_short_copies_are_linked_in_little_memory():
+    n, common = 6000, np.arange(15, dtype=np.uint64)
+    table = pa.table({
+        "key": np.arange(n) + 70, "n": np.full(n, 16), "side": np.zeros(n, np.int32),
+        "shingles": pa.array([np.r_[common, np.uint64(100 + i)].tobytes() for i in range(n)], pa.binary()),
+    })
+    tracemalloc.start()
+    links = jaccard_join._linked((pa.scalar(70), pa.scalar(0), pa.scalar(0)), table).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    reached = {70}
+    for _ in range(3):
+        reached |= {x for link in links for x in link.values() if reached & set(link.values())}
+    assert reached == set(range(70, 70 + n)) and len(links) == n - 1
+    assert peak < 400e6
+
+
 def test_languages_are_told_apart_and_odd_rows_rejected(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text", "lang")
     model = language.train_dictionaries(docs.where("doc_id % 5 <> 0"))
