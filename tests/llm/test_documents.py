@@ -158,6 +158,18 @@ def test_account_numbers_context_and_redaction(spark):
     assert texts == {1: "My bank account: [IBAN].", 2: "DE88370400440532013000", 3: None}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers, made up or from public descriptions of the format.
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    behind = ["", ".", " BIC COBADEFFXXX", " EUR 50", " 2024 paid", " I paid", " GB82WEST12345698765432"]
+    texts = [(n, f"To {n}{b}") for n in numbers for b in behind]
+    found = personal_data.find_personal_data(spark.createDataFrame(texts, "number string, text string")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        spans = [r.text[s.start : s.end] for s in r.pii_spans if s.kind == "iban"]
+        assert spans == [r.number] + ["GB82WEST12345698765432"] * r.text.endswith(behind[-1]), r.text
+
+
 def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     rng = random.Random(9)
     items = [(i, random_text(rng, n)) for i, n in enumerate((20, 35, 35, 60))] + [(8, "too short"), (9, None)]
