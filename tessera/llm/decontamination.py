@@ -10,8 +10,8 @@
    shingles, each weighted by how often it occurs.
 
 At a similarity of 0.8 fingerprints differ in about 10 of 64 bits; the radius
-of 15 leaves out some 3 % of the pairs just at that limit and practically none
-that are closer.  Only built-in functions are used.
+of 20 leaves out some 3 in 10,000 of the pairs just at that limit and practically
+none that are closer.  Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tessera.llm.shingles import SHINGLE_WORDS
 from tessera.runtime import cut_lineage
 
 MIN_SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 20
 #: Item shingles looked up in one pass over the documents; a benchmark with
 #: more takes more passes.
 SHINGLES_PER_PASS = 20_000

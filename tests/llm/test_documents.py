@@ -187,6 +187,19 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     assert decontamination.leaked_items(docs, bench.limit(0)).isEmpty()
 
 
+def test_benchmark_items_with_one_word_changed_are_all_found(spark):
+    rng = random.Random(12)
+    items = [(i, random_text(rng, 49)) for i in range(20)]
+    rows = []
+    for i in range(600):
+        words = items[i % 20][1].split()
+        words[rng.randint(4, 44)] = f"other{i}"
+        rows.append((i, " ".join(words)))
+    docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, bench).collect()}
+    assert found == {(i, i % 20) for i in range(600)}
+
+
 def test_pipeline_sequences_hold_the_ids_of_every_text(spark, copies):
     rows = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(copies, SCHEMA), "").collect()
     ids = {}
