@@ -210,6 +210,14 @@ def test_pipeline_sequences_hold_the_ids_of_every_text(spark, copies):
         assert ids[i] == [*np.frombuffer(x, "<u4"), packing.END_ID]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text = random_text(random.Random(6), 30)
+    rows = [(1, text), (1, text), (2, text), (3, "another text"), (3, "another text"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, text), (3, "another text"), (4, None)]
+
+
 def test_packed_pieces_rebuild_every_text(spark, copies):
     from tokenizers import Tokenizer
 
