@@ -294,6 +294,16 @@ def test_scores_count_words_over_all_training_texts(spark, copies):
         assert r.base_score == pytest.approx(base) and r.score <= 0 and np.isfinite(r.score)
 
 
+def test_model_knows_tokens_of_texts_outside_its_sample(spark):
+    rng = random.Random(8)
+    rows = [(i, random_text(rng, 40), True) for i in range(100)]
+    # Too long to be drawn for the sample.
+    rows += [(200, "music garden " * 4000, True), (201, "music garden music garden", False), (202, "window doctor window doctor", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r.score for r in scoring.score_texts(docs, "learn", vocabulary()).collect()}
+    assert got[201] > got[202] + 4
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard_join.similar_documents(docs).isEmpty()
