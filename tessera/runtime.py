@@ -46,3 +46,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read back.
+
+    For loops that join their own results: a checkpoint keeps the planner's guess
+    of its size, which every such join squares, while files have a known size.
+    """
+    path = fresh_output_dir(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Transfer posting against a batch-at-a-time statement of the rule."""
 
 import collections
+import random
 
 import pytest
 
@@ -42,7 +43,7 @@ def test_post_transfers(spark, request, folder, scratch):
     expected, accepted = _sequential(rows)
     got = {r["account_id"]: r["balance_cents"] for r in ledger.post_transfers(spark, d, out_dir=scratch).collect()}
     assert got == expected
-    status = {r["batch_id"]: r["accepted"] for r in read_current(spark, f"{scratch}/batch_status").collect()}
+    status = {r["batch_id"]: r["accepted"] for r in read_current(spark, scratch, name="batch_status").collect()}
     assert status == accepted
     deposits = sum(
         r["amount_cents"] for r in rows
@@ -65,6 +66,34 @@ def test_overdraft_rejects_whole_batch(spark):
     assert status == {1: True, 2: False, 3: True}
 
 
+def _chained(batches):
+    """Made-up transfers in which most batches can fail because of the one before."""
+    rng, rows = random.Random(batches), []
+    for b in range(1, batches + 1):
+        if b % 7 == 1:
+            rows.append((b, None, rng.randrange(12), rng.randrange(50, 400)))
+        rows += [(b, rng.randrange(12), rng.randrange(12), rng.randrange(1, 120)) for _ in range(2)]
+    rows += [(b, 100 + b, 101 + b, 5) for b in range(1, batches, 9)] + [(b, None, 100 + b, b % 3 * 5) for b in range(1, batches, 9)]
+    return [(i, *r) for i, r in enumerate(rows)]
+
+
+@pytest.mark.parametrize("at_once", [1_000_000, 40])
+def test_passes_stay_level_as_batches_grow(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ledger, "LEGS_AT_ONCE", at_once)
+    passes, real = [], ledger._settled_groups
+    monkeypatch.setattr(ledger, "_settled_groups", lambda legs: passes.append(1) or real(legs))
+    needed = []
+    for batches in (60, 600) if at_once > 1000 else (60,):
+        columns = ["transfer_id", "batch_id", "from_account_id", "to_account_id", "amount_cents"]
+        rows = _chained(batches)
+        table = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in columns))
+        status = ledger.batch_decisions(ledger.transfer_legs(table))
+        assert {r["batch_id"]: r["accepted"] for r in status.collect()} == _sequential([dict(zip(columns, r)) for r in rows])[1]
+        needed.append(len(passes))
+        passes.clear()
+    assert needed == [1, 1] if at_once > 1000 else needed[0] > 1
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_account_statement(spark, request, folder):
     d = request.getfixturevalue(folder)
