@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.runtime import cut_lineage
+from tessera.runtime import cut_lineage, written
 
 
 def walk_down(edges: DataFrame, id_col: str, parent_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -42,15 +42,38 @@ def walk_down(edges: DataFrame, id_col: str, parent_col: str, carry: tuple[str,
     )
 
 
-def subtree_totals(reached: DataFrame, id_col: str, value_col: str) -> DataFrame:
-    """Per reached node: rows strictly below it and the sum of ``value_col``
-    (NULL as 0) over the node and everything below.
+def subtree_totals(edges: DataFrame, id_col: str, parent_col: str, value_col: str) -> DataFrame:
+    """Per row reachable from a root: direct_reports, reports (rows at any depth
+    below) and subtree_total, the sum of ``value_col`` (NULL as 0) over the row and
+    everything below.  Ids must be unique.
 
-    Every node contributes to each id on its root path; the aggregation is
-    combined map-side, so even the root (an ancestor of every row) stays cheap.
+    Before each round a row knows the totals of the levels within some distance below
+    it and the ancestor at that distance.  It adds its totals to those of that
+    ancestor, which doubles the distance.  So every row sends one small row per
+    round, combined map-side, and no row is ever paired with all of its ancestors.
     """
-    return (
-        reached.select(F.explode("path_ids").alias(id_col), F.coalesce(F.col(value_col), F.lit(0.0)).alias("_v"))
-        .groupBy(id_col)
-        .agg((F.count(F.lit(1)) - 1).alias("reports"), F.sum("_v").alias("subtree_total"))
+    own = F.coalesce(F.col(value_col), F.lit(0.0))
+    state = edges.select(
+        id_col, F.col(parent_col).alias("_up"), F.lit(None).cast("long").alias("direct_reports"),
+        F.lit(0).cast("long").alias("reports"), own.alias("subtree_total"),
     )
+    reached = -1
+    while True:
+        moving = state.where("_up is not null")
+        above = state.select(F.col(id_col).alias("_id"), F.col("_up").alias("_next"))
+        moved = moving.join(above, F.col("_up") == F.col("_id")).drop("_id", "_up").withColumnRenamed("_next", "_up")
+        below = moving.groupBy(F.col("_up").alias(id_col)).agg(
+            F.sum(F.col("reports") + 1).alias("_more"), F.sum("subtree_total").alias("_plus")
+        )
+        more = F.coalesce("_more", F.lit(0))
+        state = written(
+            state.where("_up is null").unionByName(moved).join(below, id_col, "left").select(
+                id_col, "_up", F.coalesce("direct_reports", more).alias("direct_reports"),
+                (F.col("reports") + more).alias("reports"),
+                (F.col("subtree_total") + F.coalesce("_plus", F.lit(0.0))).alias("subtree_total"),
+            )
+        )
+        before, reached = reached, state.where("_up is null").count()
+        # Depths have no gaps: a round that reaches nobody new is the last.
+        if reached == before:
+            return state.where("_up is null").drop("_up")

@@ -80,24 +80,8 @@ SELECT * FROM t
 
 def staff_subtree_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reachable member: direct reports, all reports and subtree salary."""
-    reached = walk_down(_staff(spark, data_dir), "emp_id", "manager_id", carry=("salary",))
-    totals = subtree_totals(reached, "emp_id", "salary")
-    direct = (
-        reached.where(F.col("manager_id").isNotNull())
-        .groupBy(F.col("manager_id").alias("emp_id"))
-        .agg(F.count(F.lit(1)).alias("direct_reports"))
-    )
-    return (
-        reached.select("emp_id")
-        .join(totals, "emp_id")
-        .join(direct, "emp_id", "left")
-        .select(
-            "emp_id",
-            F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"),
-            "reports",
-            F.col("subtree_total").alias("subtree_salary"),
-        )
-    )
+    totals = subtree_totals(_staff(spark, data_dir), "emp_id", "manager_id", "salary")
+    return totals.select("emp_id", "direct_reports", "reports", F.col("subtree_total").alias("subtree_salary"))
 
 
 STAFF_SUBTREE_PAYROLL_SQL = """
