@@ -3,13 +3,15 @@ checked loads of the shop and registry tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import norm
 from tessera.operators.validation import assert_valid, duplicate_rows, failed_rules, with_parent_flag
-from tessera.runtime import cut_lineage, fresh_output_dir
-from tessera.sources.store import write_version
+from tessera.runtime import fresh_output_dir
+from tessera.sources.store import read_current, write_together, write_version
 from tessera.sources.tables import FILLED, SCHEMAS, read_table
 
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
@@ -158,52 +160,59 @@ FK_RULES = (
 )
 
 
+def _key_uses(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Every key that the rows of ``table`` hold or refer to: domain (the table whose
+    key it is), key, and use, the rule that it matters to."""
+    df = _t(spark, data_dir, table)
+
+    def use(domain: str, rule: str, *columns: str) -> Column:
+        id_, second, third = (*[F.col(c) for c in columns], *[F.lit(None)] * (3 - len(columns)))
+        key = F.struct(id_.alias("id"), second.cast("long").alias("second"), third.cast("string").alias("third"))
+        return F.struct(F.lit(domain).alias("domain"), key.alias("key"), F.lit(rule).alias("use"))
+
+    uses = [use(table, "duplicate_key", df.columns[0])]
+    uses += [use(parent, f"{child}.{rule}", fk) for child, rule, fk, parent, _ in FK_RULES if child == table]
+    found = df.select(F.explode(F.array(*uses)).alias("u")).where("u.key.id is not null")
+    if table == "enrollment":
+        once = df.select(use("enrollment rows", "unique_enrollment", "student_id", "course_id", "semester").alias("u"))
+        found = found.union(once)
+    return found.select("u.*")
+
+
 def nightly_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of every key, not-null, reference and range rule,
-    zero counts included.  Each table is scanned once for its row rules, its
-    key duplicates come from one grouped count, and each reference is one
-    anti join against de-duplicated parent keys."""
-    parts = []
+    """Violation counts of every key, not-null, reference and range rule, zero
+    counts included.
+
+    Each table is read twice: once for the rules on single rows, and once for its
+    keys.  One aggregation counts how often each key occurs in its own table and in
+    every table that refers to it, which tells repeated and missing keys alike.
+    """
+    uses = reduce(DataFrame.union, [_key_uses(spark, data_dir, t) for t in INTEGRITY_TABLES])
+    references = [(child, rule, f"{child}.{rule}") for child, rule, *_ in FK_RULES]
+    own = F.col("use").isin("duplicate_key", "unique_enrollment")
+    keys = uses.groupBy("domain", "key").agg(
+        F.count_if(own).alias("own"), *[F.count_if(F.col("use") == name).alias(name) for *_, name in references]
+    )
+
+    def total(condition: Column, count: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(f"`{count}`"))), F.lit(0))
+
+    repeated = F.col("own") > 1
+    found = [(t, "duplicate_key", total(repeated & (F.col("domain") == t), "own")) for t in INTEGRITY_TABLES]
+    found += [("enrollment", "unique_enrollment", total(repeated & (F.col("domain") == "enrollment rows"), "own"))]
+    found += [(child, rule, total(F.col("own") == 0, name)) for child, rule, name in references]
+    rows = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), n.alias("violations")) for t, r, n in found])
+    parts = [keys.agg(rows.alias("r")).select(F.inline("r"))]
     for table in INTEGRITY_TABLES:
-        df = _t(spark, data_dir, table)
-        first = df.columns[0]
-        dup = (
-            df.where(F.col(first).isNotNull()).groupBy(first).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-            .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"), "violations")
-        )
-        parts.append(dup)
-        if table == "enrollment":
-            keys = ["student_id", "course_id", "semester"]
-            parts.append(
-                df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-                .select(F.lit(table).alias("table_name"), F.lit("unique_enrollment").alias("rule"), "violations")
-            )
-        any_null = F.lit(False)
-        for c in FILLED[table]:
-            any_null = any_null | F.col(c).isNull()
-        rules = [("not_null", any_null)] + [
+        missing = reduce(Column.__or__, [F.col(c).isNull() for c in FILLED[table]])
+        rules = [("not_null", missing)] + [
             (rule, ~F.coalesce(F.expr(cond), F.lit(True))) for t, rule, cond in VALUE_RULES if t == table
         ]
-        row_counts = df.agg(*[F.count_if(c).alias(r) for r, c in rules])
+        counts = _t(spark, data_dir, table).agg(*[F.count_if(c).alias(r) for r, c in rules])
         parts.append(
-            row_counts.unpivot([], [r for r, _ in rules], "rule", "violations").select(
-                F.lit(table).alias("table_name"), "rule", "violations"
-            )
+            counts.unpivot([], [r for r, _ in rules], "rule", "violations").select(F.lit(table).alias("table_name"), "rule", "violations")
         )
-    for child, rule, fk, parent, pk in FK_RULES:
-        parents = _t(spark, data_dir, parent).select(F.col(pk).alias("_pk")).distinct()
-        parts.append(
-            _t(spark, data_dir, child).where(F.col(fk).isNotNull())
-            .join(parents, F.col(fk) == F.col("_pk"), "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit(child).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.union, parts)
 
 
 def _integrity_sql() -> str:
@@ -262,8 +271,12 @@ REGISTRY_CHECKS = {
 def checked_load(spark: SparkSession, data_dir: str, checks: dict, out_dir: str) -> DataFrame:
     """Load tables with declared types, check rules and references, store
     accepted rows per table and every rejected row with its values, once per
-    reason; return (table, row, reason)."""
-    rejections = None
+    reason; return (table, row, reason).
+
+    All tables are published together: readers never see some of them loaded and
+    others not.
+    """
+    rejections, stored = None, {}
     for table, (rules, refs) in checks.items():
         df = _t(spark, data_dir, table)
         key = df.columns[0]
@@ -273,16 +286,15 @@ def checked_load(spark: SparkSession, data_dir: str, checks: dict, out_dir: str)
             flag = f"_miss_{name}"
             flagged = with_parent_flag(flagged, fk, _t(spark, data_dir, parent), pk, flag)
             named.append((name, ~F.col(flag)))
-        flagged = cut_lineage(flagged.withColumn("_reasons", failed_rules(named)))
-        accepted = flagged.where(F.size("_reasons") == 0).select(*df.columns)
-        write_version(accepted, f"{out_dir}/accepted/{table}")
+        flagged = flagged.withColumn("_reasons", failed_rules(named))
+        stored[f"accepted/{table}"] = flagged.where(F.size("_reasons") == 0).select(*df.columns)
         rej = flagged.where(F.size("_reasons") > 0).select(
             F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.explode("_reasons").alias("reason"),
             F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_values"),
         )
         rejections = rej if rejections is None else rejections.unionByName(rej)
-    write_version(rejections, f"{out_dir}/rejected")
-    return rejections.drop("row_values")
+    write_together({**stored, "rejected": rejections}, out_dir)
+    return read_current(spark, out_dir, name="rejected").drop("row_values")
 
 
 def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -303,7 +303,9 @@ def recent_orders_extract(
 
     The extract is range-partitioned and sorted on ``email_key`` before it is
     written, so every file covers a narrow key range and a lookup by email
-    reads only the files whose min/max statistics contain the key.
+    reads only the files whose min/max statistics contain the key.  Order ids lie
+    anywhere in that order, so each row group has a Bloom filter of its own ids: a
+    lookup by order reads only the row groups that may hold it.
     """
     orders = read_table(spark, data_dir, "shop_order").where(
         (F.col("order_date") >= F.lit(f"{since} 00:00:00").cast("timestamp_ntz"))
@@ -314,7 +316,11 @@ def recent_orders_extract(
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_dir = out_dir or fresh_output_dir(spark, "recent_orders_extract")
     # The order id splits the orders of one busy shopper, or of none.
-    write_version(extract.repartitionByRange(n, "email_key", "order_id"), out_dir, sort_within=["email_key", "order_id"])
+    # Ids hardly repeat: a dictionary of them would be as long as the column.
+    lookup = {"parquet.bloom.filter.enabled#order_id": "true", "parquet.enable.dictionary#order_id": "false"}
+    write_version(
+        extract.repartitionByRange(n, "email_key", "order_id"), out_dir, sort_within=["email_key", "order_id"], options=lookup
+    )
     return read_current(spark, out_dir)
 
 
