@@ -7,7 +7,7 @@ other type gives NULL), so mixed and dirty documents never fail a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import col_of
@@ -16,7 +16,14 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: str | Column) -> Column:
-    """VARIANT of a JSON text, NULL when it does not parse."""
+    """VARIANT of a JSON text, NULL when it does not parse.
+
+    An object may repeat a key; its last value counts.  Spark has a setting for that,
+    which this turns on for the session.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(col_of(text))
 
 
@@ -42,7 +49,8 @@ def json_kind(x: Column) -> Column:
     t = variant_type(x)
     return (
         F.when(x.isNull(), F.lit(None))
-        .when(t.isin(*_INTEGER_TYPES), "integer")
+        # Integers past 64 bits are kept as decimals without places, as is 2.0.
+        .when(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "decimal")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")

@@ -27,6 +27,17 @@ def exact_mean(c: str | Column) -> Column:
     return F.avg(col_of(c).cast("decimal(20,10)"))
 
 
+def rounded_ratio(above: str | Column, below: str | Column, places: int = 0) -> Column:
+    """``above / below`` of whole numbers (``below`` positive), rounded half away from
+    zero in one step.  A division would round first, and could turn 0.4999... into a half."""
+    a, b = (col_of(c).cast("decimal(38,0)") for c in (above, below))
+    scaled = F.abs(a) * F.lit(10**places)
+    # A remainder of at least half of the divisor rounds up.
+    rest = scaled % b
+    whole = ((scaled - rest) / b).cast("decimal(38,0)") + F.when(rest * 2 >= b, 1).otherwise(0)
+    return F.signum(a) * whole.cast("double") / F.lit(10.0**places)
+
+
 def least_strict(*cols: str | Column) -> Column:
     """Row-wise minimum that is NULL when any input is NULL."""
     cs = [col_of(c) for c in cols]

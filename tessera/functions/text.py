@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +18,19 @@ def norm(c: str | Column) -> Column:
     return F.lower(F.btrim(col_of(c), F.lit(" \t\n\r\f\v")))
 
 
+@lru_cache(maxsize=1)
+def _case_folds() -> dict[str, str]:
+    """What Unicode case folding makes of characters that are lower case already."""
+    return {c: c.casefold() for c in map(chr, range(0x110000)) if c == c.lower() and c != c.casefold()}
+
+
 def folded(c: str | Column) -> Column:
-    """Text for comparing names whatever their case: lower case, with the
-    sharp s as ss and the closing sigma as any other."""
-    return F.replace(F.translate(F.lower(col_of(c)), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+    """Text under Unicode case folding, for comparing names whatever their case:
+    'ß' equals 'ss' and the ligature 'ﬁ' equals 'fi'."""
+    lower, folds = F.lower(col_of(c)), _case_folds()
+    table = F.create_map(*[F.lit(x) for pair in folds.items() for x in pair])
+    by_letter = F.transform(F.split(lower, ""), lambda x: F.coalesce(table[x], x))
+    return F.when(lower.rlike(f"[{''.join(folds)}]"), F.array_join(by_letter, "")).otherwise(lower)
 
 
 def norm_or(c: str | Column, default: str) -> Column:

@@ -25,7 +25,7 @@ from tessera.operators.changes import (
 from tessera.operators.replay import STUDENT_COLS, STUDENT_VALUE_COLS, replay_student_changes
 from tessera.operators.sequence import ordered_scan
 from tessera.runtime import cut_lineage, fresh_output_dir
-from tessera.sources.store import read_current, write_version
+from tessera.sources.store import read_current, write_together, write_version
 from tessera.sources.tables import read_table
 
 STUDENT_STATUSES = ("active", "graduated", "on_leave", "withdrawn")
@@ -210,7 +210,7 @@ def change_failures() -> F.Column:
     """True when a change fails validation (see ``accept_change_batches``)."""
     op = F.col("op")
     writes = op.isin("insert", "update")
-    bad_email = F.col("email").isNull() | (F.trim("email") == "")
+    bad_email = F.col("email").isNull() | (norm("email") == "")
     bad_gpa = (F.col("gpa") < 0) | (F.col("gpa") > 4)
     bad_status = F.col("status").isNotNull() & ~F.col("status").isin(*STUDENT_STATUSES)
     return F.coalesce(~op.isin("insert", "update", "delete"), F.lit(True)) | (
@@ -232,8 +232,7 @@ def accept_change_batches(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_output_dir(spark, "accept_change_batches")
     accepted = ch.join(decision.where("accepted").select("batch_id"), "batch_id", "left_semi").drop("_failed")
     rejected = ch.where("_failed").join(decision.where("NOT accepted").select("batch_id"), "batch_id", "left_semi")
-    write_version(accepted, f"{out_dir}/accepted_changes")
-    write_version(rejected.drop("_failed"), f"{out_dir}/rejected_rows")
+    write_together({"accepted_changes": accepted, "rejected_rows": rejected.drop("_failed")}, out_dir)
     return decision
 
 

@@ -3,14 +3,15 @@ accounts, order flow and reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
-from tessera.functions.numeric import seconds_between
+from tessera.functions.numeric import rounded_ratio, seconds_between
 from tessera.functions.text import norm
+from tessera.plans.registry import attach_database
 from tessera.runtime import cut_lineage, fresh_output_dir
-from tessera.sources.store import write_version
+from tessera.sources.store import write_together
 from tessera.sources.tables import read_table
 
 
@@ -70,14 +71,22 @@ def catalog_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
         norm("category").alias("category"), J.get_str(J.parse("specs"), "brand").alias("brand"), "price_cents"
     )
 
-    def grouped(by: str, members: F.Column) -> DataFrame:
-        return p.groupBy(F.col(by).alias("group_value")).agg(
-            F.count("*").alias("products"), F.round(F.avg(F.col("price_cents").cast("decimal(20,0)"))).cast("long").alias("avg_price_cents"),
-            F.min("price_cents").alias("min_price_cents"), F.max("price_cents").alias("max_price_cents"),
-            F.nullif(F.array_join(F.array_sort(members), ","), F.lit("")).alias("members"),
+    # One row per category and brand first: how often a pair occurs is a number.
+    pairs = p.groupBy("category", "brand").agg(
+        F.count("*").alias("n"), F.sum("price_cents").alias("sum"), F.count("price_cents").alias("priced"),
+        F.min("price_cents").alias("min"), F.max("price_cents").alias("max"),
+    )
+
+    def grouped(by: str, other: str, repeats: Column) -> DataFrame:
+        member = F.when(F.col(other).isNotNull(), F.struct(F.col(other).alias("name"), repeats.cast("int").alias("times")))
+        listed = F.transform(F.array_sort(F.collect_list(member)), lambda m: F.array_join(F.array_repeat(m["name"], m["times"]), ","))
+        return pairs.groupBy(F.col(by).alias("group_value")).agg(
+            F.sum("n").alias("products"), rounded_ratio(F.sum("sum"), F.nullif(F.sum("priced"), F.lit(0))).cast("long").alias("avg_price_cents"),
+            F.min("min").alias("min_price_cents"), F.max("max").alias("max_price_cents"),
+            F.nullif(F.array_join(listed, ","), F.lit("")).alias("members"),
         ).select(F.lit(by).alias("grouping"), "*")
 
-    return grouped("category", F.collect_set("brand")).union(grouped("brand", F.collect_list("category")))
+    return grouped("category", "brand", F.lit(1)).union(grouped("brand", "category", F.col("n")))
 
 
 CATALOG_BRAND_REPORT_SQL = """
@@ -134,10 +143,9 @@ def merge_duplicate_shoppers(spark: SparkSession, data_dir: str, out_dir: str |
     )
     merged = accounts.where("customer_id <> survivor_id").select("customer_id", "survivor_id")
     out_dir = out_dir or fresh_output_dir(spark, "merge_duplicate_shoppers")
-    write_version(shopper.join(merged, "customer_id", "left_anti"), f"{out_dir}/shopper")
+    kept = shopper.join(merged, "customer_id", "left_anti")
     moved = orders.join(merged, "customer_id", "left").withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
-    write_version(moved.select(*orders.columns), f"{out_dir}/shop_order")
-    write_version(merged, f"{out_dir}/merged")
+    write_together({"shopper": kept, "shop_order": moved.select(*orders.columns), "merged": merged}, out_dir)
     spent = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("total_cents").alias("cents"))
     return accounts.join(spent, "customer_id", "left").groupBy("survivor_id").agg(
         F.min_by("email_key", "customer_id").alias("email_key"), F.count("*").alias("accounts"),
@@ -227,3 +235,35 @@ p AS (SELECT m, u, min(ts) AS d FROM e JOIN c USING (m, u) WHERE t = 'purchase'
 SELECT strftime(m, '%Y-%m') AS month, count(a) AS viewed, count(b) AS carted, count(d) AS purchased, count(d) / count(a) AS conversion
 FROM v LEFT JOIN c USING (m, u) LEFT JOIN p USING (m, u) GROUP BY m
 """
+
+
+def cancelled_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and value of cancelled orders per city and product category.
+
+    The tables are joined in the order that their statistics in the catalog make
+    cheapest: few orders are cancelled, so the joins start from these.  The
+    planner's settings hold for a session of this job alone.
+    """
+    planned = spark.newSession()
+    planned.conf.set("spark.sql.cbo.enabled", "true")
+    planned.conf.set("spark.sql.cbo.joinReorder.enabled", "true")
+    db = attach_database(
+        planned, "tessera_analyzed", data_dir, ("order_item", "product", "shopper", "shop_order"), analyze=True
+    )
+    lines = planned.sql(f"""
+        SELECT s.city, p.category, i.quantity, i.quantity * i.unit_price AS cents
+        FROM {db}.order_item i JOIN {db}.product p ON i.product_id = p.product_id
+        JOIN {db}.shop_order o ON i.order_id = o.order_id JOIN {db}.shopper s ON o.customer_id = s.customer_id
+        WHERE o.status = 'cancelled'
+    """)
+    return lines.groupBy(norm("city").alias("city"), norm("category").alias("category")).agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("cents").alias("value_cents")
+    )
+
+
+CANCELLED_REVENUE_BY_CITY_SQL = """
+SELECT lower(trim(s.city)) AS city, lower(trim(p.category)) AS category, count(*) AS lines,
+       sum(i.quantity)::BIGINT AS units, sum(i.quantity * i.unit_price)::BIGINT AS value_cents
+FROM order_item i JOIN product p USING (product_id) JOIN shop_order o USING (order_id) JOIN shopper s USING (customer_id)
+WHERE o.status = 'cancelled' GROUP BY 1, 2
+"""

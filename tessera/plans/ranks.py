@@ -112,7 +112,7 @@ def department_gpa_context(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _students(spark, data_dir, "student_id", "dept_id", "gpa")
     stats = s.groupBy(F.col("dept_id").alias("_d")).agg(
         F.count(F.lit(1)).alias("dept_students"),
-        F.avg("gpa").alias("dept_avg"),
+        exact_mean("gpa").alias("_mean"),
         F.min("gpa").alias("dept_min"),
         F.max("gpa").alias("dept_max"),
         F.stddev_samp("gpa").alias("dept_stddev"),
@@ -121,16 +121,16 @@ def department_gpa_context(spark: SparkSession, data_dir: str) -> DataFrame:
     j = s.join(stats, s["dept_id"].eqNullSafe(stats["_d"]))
     share = F.when(F.col("_sum") != 0, F.lit(100.0) * F.col("gpa") / F.col("_sum"))
     return j.select(
-        "student_id", "dept_id", "gpa", "dept_students", "dept_avg", "dept_min", "dept_max", "dept_stddev",
-        share.alias("share_pct"), (F.col("gpa") > F.col("dept_avg")).alias("above_avg"),
+        "student_id", "dept_id", "gpa", "dept_students", F.col("_mean").cast("double").alias("dept_avg"), "dept_min", "dept_max", "dept_stddev",
+        share.alias("share_pct"), (F.col("gpa").cast("decimal(20,10)") > F.col("_mean")).alias("above_avg"),
     )
 
 
 DEPARTMENT_GPA_CONTEXT_SQL = """
-SELECT student_id, dept_id, gpa, count(*) OVER w AS dept_students, avg(gpa) OVER w AS dept_avg,
+SELECT student_id, dept_id, gpa, count(*) OVER w AS dept_students, avg(CAST(gpa AS DECIMAL(20,10))) OVER w AS dept_avg,
        min(gpa) OVER w AS dept_min, max(gpa) OVER w AS dept_max, stddev_samp(gpa) OVER w AS dept_stddev,
        CASE WHEN sum(gpa) OVER w <> 0 THEN 100.0 * gpa / sum(gpa) OVER w END AS share_pct,
-       gpa > avg(gpa) OVER w AS above_avg
+       gpa > avg(CAST(gpa AS DECIMAL(20,10))) OVER w AS above_avg
 FROM student WINDOW w AS (PARTITION BY dept_id)
 """
 

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import exact_mean
+from tessera.functions.numeric import exact_mean, rounded_ratio
 from tessera.functions.rules import RULE_GRADES, SCHOLARSHIPS, STANDING, ladder, scholarship_amount, scholarship_name
 from tessera.functions.text import full_name, norm
 from tessera.runtime import kept_output_dir
@@ -74,7 +74,7 @@ def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     count in the denominator and form their own row)."""
     enr = _t(spark, data_dir, "enrollment")
     total = enr.agg(F.count(F.lit(1)).alias("_total"))
-    pct = F.round((F.col("enrollments") * 100).cast("decimal(38,0)") / F.col("_total"), 1).cast("double")
+    pct = rounded_ratio(F.col("enrollments") * 100, "_total", 1)
     return (
         enr.groupBy("grade")
         .agg(F.count(F.lit(1)).alias("enrollments"))
@@ -331,18 +331,19 @@ GROUP BY s.student_id, s.first_name, s.last_name
 def students_vs_overall_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students above the overall mean GPA, with the overall statistics."""
     s = _t(spark, data_dir, "student")
-    stats = s.agg(F.avg("gpa").alias("overall_avg"), F.min("gpa").alias("overall_min"), F.max("gpa").alias("overall_max"))
+    stats = s.agg(exact_mean("gpa").alias("_mean"), F.min("gpa").alias("overall_min"), F.max("gpa").alias("overall_max"))
     return (
         s.select("student_id", "gpa")
         .crossJoin(F.broadcast(stats))
-        .where(F.col("gpa") > F.col("overall_avg"))
-        .withColumn("diff", F.col("gpa") - F.col("overall_avg"))
+        .where(F.col("gpa").cast("decimal(20,10)") > F.col("_mean"))
+        .withColumn("overall_avg", F.col("_mean").cast("double"))
+        .select("student_id", "gpa", "overall_avg", "overall_min", "overall_max", (F.col("gpa") - F.col("overall_avg")).alias("diff"))
     )
 
 
 STUDENTS_VS_OVERALL_GPA_SQL = """
 SELECT student_id, gpa, a.overall_avg, a.overall_min, a.overall_max, gpa - a.overall_avg AS diff
-FROM student, (SELECT avg(gpa) AS overall_avg, min(gpa) AS overall_min, max(gpa) AS overall_max FROM student) a
+FROM student, (SELECT avg(CAST(gpa AS DECIMAL(20,10))) AS overall_avg, min(gpa) AS overall_min, max(gpa) AS overall_max FROM student) a
 WHERE gpa > a.overall_avg
 """
 
@@ -370,13 +371,14 @@ WHERE dept_id = (SELECT dept_id FROM student WHERE gpa IS NOT NULL ORDER BY gpa
 def students_above_department_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students above the mean GPA of their own (non-NULL) department."""
     s = _t(spark, data_dir, "student").where(F.col("dept_id").isNotNull())
-    avg = s.groupBy("dept_id").agg(F.avg("gpa").alias("dept_avg"))
-    return s.join(avg, "dept_id").where(F.col("gpa") > F.col("dept_avg")).select("student_id", "dept_id", "gpa", "dept_avg")
+    avg = s.groupBy("dept_id").agg(exact_mean("gpa").alias("dept_avg"))
+    above = s.join(avg, "dept_id").where(F.col("gpa").cast("decimal(20,10)") > F.col("dept_avg"))
+    return above.select("student_id", "dept_id", "gpa", F.col("dept_avg").cast("double").alias("dept_avg"))
 
 
 STUDENTS_ABOVE_DEPARTMENT_AVERAGE_SQL = """
 SELECT s.student_id, s.dept_id, s.gpa, a.dept_avg
-FROM student s JOIN (SELECT dept_id, avg(gpa) AS dept_avg FROM student WHERE dept_id IS NOT NULL GROUP BY dept_id) a
+FROM student s JOIN (SELECT dept_id, avg(CAST(gpa AS DECIMAL(20,10))) AS dept_avg FROM student WHERE dept_id IS NOT NULL GROUP BY dept_id) a
   USING (dept_id)
 WHERE s.gpa > a.dept_avg
 """
@@ -403,17 +405,17 @@ def department_rank_by_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "student")
         .where(F.col("gpa").isNotNull())
         .groupBy("dept_id")
-        .agg(F.avg("gpa").alias("avg_gpa"))
+        .agg(exact_mean("gpa").alias("avg_gpa"))
     )
     d = _t(spark, data_dir, "department").select("dept_id", "dept_name")
     return d.join(avg, "dept_id").withColumn(
         "dept_rank", F.rank().over(Window.orderBy(F.col("avg_gpa").desc())).cast("long")
-    )
+    ).withColumn("avg_gpa", F.col("avg_gpa").cast("double"))
 
 
 DEPARTMENT_RANK_BY_GPA_SQL = """
 SELECT d.dept_id, d.dept_name, a.avg_gpa, rank() OVER (ORDER BY a.avg_gpa DESC) AS dept_rank
-FROM department d JOIN (SELECT dept_id, avg(gpa) AS avg_gpa FROM student WHERE gpa IS NOT NULL GROUP BY dept_id) a
+FROM department d JOIN (SELECT dept_id, avg(CAST(gpa AS DECIMAL(20,10))) AS avg_gpa FROM student WHERE gpa IS NOT NULL GROUP BY dept_id) a
   USING (dept_id)
 """
 
@@ -525,16 +527,22 @@ def _path_tag(path: str) -> str:
     return hashlib.md5(path.encode()).hexdigest()[:10]
 
 
-def attach_database(spark: SparkSession, database: str, data_dir: str, tables: tuple[str, ...]) -> str:
+def attach_database(
+    spark: SparkSession, database: str, data_dir: str, tables: tuple[str, ...], analyze: bool = False
+) -> str:
     """Register tables of one folder as a catalog database of external tables
     (no data is copied, nothing is dropped), so queries can name
     ``database.table``.  The database name carries a tag of the folder, so
-    two folders never share a database.  Returns the database name."""
+    two folders never share a database.  With ``analyze``, new tables get row
+    counts and column statistics, which Spark's cost-based planner uses.
+    Returns the database name."""
     name = f"{database}_{_path_tag(data_dir)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
     for t in tables:
         if not spark.catalog.tableExists(f"{name}.{t}"):
             spark.catalog.createTable(f"{name}.{t}", path=table_path(data_dir, t), source="parquet")
+            if analyze:
+                spark.sql(f"ANALYZE TABLE {name}.{t} COMPUTE STATISTICS FOR ALL COLUMNS")
     return name
 
 

@@ -489,9 +489,9 @@ def shopper_by_email(spark: SparkSession, data_dir: str, addresses: Sequence[str
     """
     shopper = read_table(spark, data_dir, "shopper")
     if addresses is None:
-        wanted = shopper.orderBy("customer_id").limit(5).select(F.upper("email").alias("address"))
+        wanted = shopper.orderBy("customer_id").limit(5).select(F.upper("email").alias("address")).distinct()
     else:
-        wanted = spark.createDataFrame([(a,) for a in addresses], "address string")
+        wanted = spark.createDataFrame([(a,) for a in set(addresses)], "address string")
     return (
         F.broadcast(wanted)
         .join(shopper, norm("address") == norm("email"))
@@ -500,7 +500,7 @@ def shopper_by_email(spark: SparkSession, data_dir: str, addresses: Sequence[str
 
 
 SHOPPER_BY_EMAIL_SQL = """
-WITH a AS (SELECT upper(email) AS address FROM shopper ORDER BY customer_id LIMIT 5)
+WITH a AS (SELECT DISTINCT address FROM (SELECT upper(email) AS address FROM shopper ORDER BY customer_id LIMIT 5))
 SELECT a.address, s.customer_id, s.email FROM a JOIN shopper s
   ON lower(trim(a.address)) = lower(trim(s.email))
 """

@@ -1,10 +1,12 @@
 """Jobs on a few made-up rows whose results are written out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 
-from tessera.plans import changes, customers, events, ledger, registry, shop, shop_time
+from tessera.functions import json
+from tessera.plans import changes, customers, events, ledger, ranks, registry, shop, shop_time
 from tessera.sources.store import read_current
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import events as stream_events
@@ -54,7 +56,7 @@ def test_batch_without_valid_transfer_is_accepted(spark, store, scratch):
     }
     d = store(transfer=[move(1, 1, 1, 100), move(2, 2, 2, -5), move(3, 3, 2, 500, 1), move(4, 4, 2, 60, 1), move(5, 5, 3, 50, 2)])
     balances = {r.account_id: r.balance_cents for r in ledger.post_transfers(spark, d, f"{scratch}/out").collect()}
-    status = {r.batch_id: r.accepted for r in read_current(spark, f"{scratch}/out/batch_status").collect()}
+    status = {r.batch_id: r.accepted for r in read_current(spark, f"{scratch}/out", name="batch_status").collect()}
     assert status == {1: True, 2: True, 3: False, 4: True, 5: True} and balances == {1: 40, 2: 10, 3: 50}
 
 
@@ -109,3 +111,63 @@ def test_status_stream_survives_late_changes_and_restarts(spark, scratch):
     spark.read.parquet(f"{scratch}/again").write.mode("append").parquet(f"{scratch}/out/status")
     got = {r.order_id: (r.status, r.changed_at, r.changes) for r in stream_orders.read_status(spark, f"{scratch}/out").collect()}
     assert got == {7: ("shipped", at("2025-01-03"), 3), 8: ("pending", at("2025-01-01"), 1)}
+
+
+def _students(*gpas):
+    return [{"student_id": i, "gpa": g, "dept_id": d, "email": "e", "first_name": "f", "last_name": "l"} for i, (d, g) in enumerate(gpas)]
+
+
+def test_equal_marks_are_neither_above_their_mean_nor_ranked_apart(spark, store):
+    d = store(
+        department=[{"dept_id": i, "dept_name": str(i)} for i in (1, 2, 3)],
+        student=_students((1, 3.3), (1, 3.3), (1, 3.3), (2, 3.3), (3, 1.0), (3, 2.0)),
+    )
+    assert [(r.student_id, r.dept_avg) for r in registry.students_above_department_average(spark, d).collect()] == [(5, 1.5)]
+    assert {r.dept_id: r.dept_rank for r in registry.department_rank_by_gpa(spark, d).collect()} == {1: 1, 2: 1, 3: 3}
+    assert [r.student_id for r in ranks.department_gpa_context(spark, d).where("above_avg").collect()] == [5]
+
+
+def test_shares_and_prices_are_rounded_once(spark, store):
+    d = store(
+        enrollment=[{"enrollment_id": i, "grade": "A" if i < 3 else "B"} for i in range(80)],
+        product=[
+            {"product_id": i, "price_cents": int(i < 19999), "category": "C" if i % 2 else None, "specs": '{"brand": "x", "brand": "b"}'}
+            for i in range(40000)
+        ],
+    )
+    assert {r.grade: r.pct for r in registry.grade_distribution(spark, d).collect()} == {"A": 3.8, "B": 96.3}
+    got = {(r.grouping, r.group_value): r for r in customers.catalog_brand_report(spark, d).collect()}
+    brand = got["brand", "b"]
+    assert (brand.products, brand.avg_price_cents, brand.members) == (40000, 0, ",".join(["c"] * 20000))
+    assert got["category", "c"].members == "b" and got["category", None].products == 20000
+
+
+def test_addresses_listed_twice_match_once(spark, store):
+    d = store(shopper=[{"customer_id": i, "email": "Jo@Example.org", "first_name": "J", "last_name": "ﬁnk" if i else "Groſs"} for i in range(2)])
+    assert [r.customer_id for r in shop.shopper_by_email(spark, d).orderBy("customer_id").collect()] == [0, 1]
+    assert [[r.customer_id for r in shop.shopper_name_search(spark, d, f).collect()] for f in ("FI", "OSS", "ß")] == [[1], [0], [0]]
+
+
+def test_whole_numbers_past_64_bits_are_integers(spark):
+    df = spark.createDataFrame([('{"a": 123456789012345678901234567890, "b": 1.50, "b": 2.0}',)], "j string")
+    v = json.parse("j")
+    assert df.select(json.json_kind(json.field(v, "a")), json.json_kind(json.field(v, "b"))).first()[:] == ("integer", "decimal")
+
+
+def test_statistics_change_the_join_order(spark, mid_dir):
+    df = customers.cancelled_revenue_by_city(spark, mid_dir)
+    session = df.sparkSession
+
+    def first_join():
+        """The key of the innermost join."""
+        plan = session.sql(query)._jdf.queryExecution().optimizedPlan().toString()
+        lowest = max(plan.splitlines(), key=lambda line: len(line) - len(line.lstrip(" :+-")) if "Join" in line else -1)
+        return re.search(r"\((\w+)#", lowest)[1]
+
+    db = next(r[0] for r in session.sql("SHOW DATABASES").collect() if r[0].startswith("tessera_analyzed"))
+    query = f"""SELECT s.city, p.category FROM {db}.order_item i JOIN {db}.product p ON i.product_id = p.product_id
+        JOIN {db}.shop_order o ON i.order_id = o.order_id JOIN {db}.shopper s ON o.customer_id = s.customer_id
+        WHERE o.status = 'cancelled'"""
+    with_statistics = first_join()
+    session.conf.set("spark.sql.cbo.enabled", "false")
+    assert (with_statistics, first_join()) == ("customer_id", "product_id")
