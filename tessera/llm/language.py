@@ -25,13 +25,16 @@ from tessera.llm.arrow_columns import add_columns
 
 SNIPPETS_PER_LANGUAGE = 400
 SNIPPET_CHARS = 500
+RANKED_PARTS = 16
 DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 8_192
 SHORT_BYTES = 256
 MIN_MARGIN = 0.002
 
 UNDETERMINED = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Python counts numerals like '½' and 'Ⅷ' among the characters of words.
+_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
 _WORD = re.compile(rb"[^ ]+")
 
 
@@ -50,11 +53,15 @@ def train_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     """
     t, order = F.col(text), F.xxhash64(F.col(text))
     start = F.pmod(order, F.greatest(F.length(t) - SNIPPET_CHARS, F.lit(0)) + 1).cast("int") + 1
+    # A language may have most of the rows, so parts of it are ranked first.
+    part, whole = Window.partitionBy("lang", F.pmod("h", F.lit(RANKED_PARTS))), Window.partitionBy("lang")
     rows = (
         labelled.where(F.col(lang).isNotNull() & t.rlike(r"\p{L}"))
         .select(F.col(lang).alias("lang"), F.substring(t, start, F.lit(SNIPPET_CHARS)).alias("snippet"), order.alias("h"))
         .distinct()
-        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "snippet")))
+        .withColumn("n", F.row_number().over(part.orderBy("h", "snippet")))
+        .where(F.col("n") <= SNIPPETS_PER_LANGUAGE)
+        .withColumn("n", F.row_number().over(whole.orderBy("h", "snippet")))
         .where(F.col("n") <= SNIPPETS_PER_LANGUAGE)
         .orderBy("lang", "n")
         .collect()
@@ -96,8 +103,9 @@ def _classify(text: str | None, compressors) -> tuple[str, float, bool]:
     return sizes[0][1], score, score >= MIN_MARGIN
 
 
-def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text") -> DataFrame:
-    """``docs`` with lang_pred, score and accepted.
+def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", prefix: str = "") -> DataFrame:
+    """``docs`` with lang_pred, score and accepted, their names led by ``prefix``.
+    Columns of ``docs`` with these names are replaced.
 
     ``score`` is the share by which the smallest encoding undercuts the next;
     below ``MIN_MARGIN`` the text is not accepted, though ``lang_pred`` still
@@ -111,7 +119,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
         lang, score, accepted = zip(*rows) if rows else ((), (), ())
         return [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())]
 
-    return add_columns(docs, [text], "lang_pred string, score double, accepted boolean", compute)
+    added = f"`{prefix}lang_pred` string, `{prefix}score` double, `{prefix}accepted` boolean"
+    return add_columns(docs, [text], added, compute)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,6 +218,33 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(tuple, kept)) == [(1, text), (3, "another text"), (4, None)]
 
 
+def test_documents_that_share_an_id_or_have_none_are_judged_by_text(spark):
+    rng = random.Random(7)
+    a, b, c = (random_text(rng, 30) for _ in range(3))
+    rows = [(1, a), (1, b), (None, c), (None, a + " end"), (None, "something else"), (2, b), (3, c)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (3, c), (None, "something else")], key=str)
+
+
+def test_stages_keep_the_documents_own_columns(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").selectExpr(
+        "doc_id", "text", "lang", "source", "n_chars", "'own' as score", "'own' as accepted", "'own' as lang_pred", "'own' as similarity"
+    )
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        for some in (docs.limit(60), docs.limit(0)):
+            left = stage(spark, some, mid_dir)
+            assert left.columns == docs.columns
+            rows = left.collect()
+            assert all((r.score, r.accepted, r.lang_pred, r.similarity) == ("own",) * 4 for r in rows)
+            assert bool(rows) == (some is not None and not some.isEmpty())
+
+
+def test_numerals_are_no_letters(spark):
+    model = {"en": b"one two", "de": b"eins zwei"}
+    docs = spark.createDataFrame([(1, "½ ²"), (2, "Ⅷ 12"), (3, "½ one")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.identify_language(docs, model).orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_packed_pieces_rebuild_every_text(spark, copies):
     from tokenizers import Tokenizer
 
