@@ -23,15 +23,25 @@ from tessera.runtime import cut_lineage, fresh_output_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, and correct the others' ``lang``."""
-    found = identify_language(docs, train_dictionaries(docs))
-    return found.where("accepted").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = identify_language(docs, train_dictionaries(docs), prefix="_found_")
+    return found.where("_found_accepted").withColumn("lang", F.col("_found_lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies, once
-    if its id is repeated."""
-    copies = similar_documents(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of every group of near copies, and one
+    of each row that was delivered twice.
+
+    Documents are told apart by a hash of id and text, so those that share an id or
+    have none are judged by their texts.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(keyed, doc_id="_key").select(F.col("doc_id").alias("_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_key"))
+    first = (
+        keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
+        .agg(F.min_by("_key", order).alias("_key")).select("_key")
+    )
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
