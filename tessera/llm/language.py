@@ -32,15 +32,16 @@ SHORT_BYTES = 256
 MIN_MARGIN = 0.002
 
 UNDETERMINED = "und"
-#: Python counts numerals like '½' and 'Ⅷ' among the characters of words.
-_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 _WORD = re.compile(rb"[^ ]+")
 
 
 def _letters(text: str) -> bytes:
     """Lower-case letters with single blanks between them."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
+    words = _NOT_LETTERS.sub(" ", text.lower())
+    if not words.replace(" ", "").isalpha():  # the pattern keeps numerals like '½' and 'Ⅷ'
+        words = " ".join("".join([c if c.isalpha() else " " for c in words]).split())
+    return words.strip().encode("utf-8", "replace")
 
 
 def train_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
