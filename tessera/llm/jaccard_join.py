@@ -82,7 +82,7 @@ def _sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """doc_id, number of shingles, set key (null without words) and histogram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
             sets = [shingle_hashes(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -104,8 +104,8 @@ def _signed(docs: DataFrame, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = {}
-            for t in batch.column(0).to_pylist():
-                s = shingle_hashes(t)
+            for t in batch.column(0):
+                s = shingle_hashes(t.as_py())
                 if len(s) >= 4 and (k := set_key(s)) not in seen:
                     seen[k] = signatures(s)
             lengths = np.fromiter(map(len, seen.values()), np.int64, len(seen))

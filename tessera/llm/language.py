@@ -116,7 +116,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     frozen = tuple(sorted(dictionaries.items()))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        rows = [_classify(t, _compressors(frozen)) for t in texts.to_pylist()]
+        rows = [_classify(t.as_py(), _compressors(frozen)) for t in texts]
         lang, score, accepted = zip(*rows) if rows else ((), (), ())
         return [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())]
 
