@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from tessera.sources.tables import read_table
+from tessera.streaming import carts
 from tessera.streaming import events as S
 
 
@@ -39,3 +40,19 @@ def test_hourly_counts_stream_restart(spark, small_dir, scratch):
     S.run_count_stream(spark, landing, out, files_per_batch=1, pattern="*.parquet")
     con = oracle.duck(small_dir)
     oracle.assert_same(S.read_hourly(spark, out), con, S.STREAM_EVENT_TYPE_COUNTS_SQL)
+
+
+def test_abandoned_carts_stream_restart(spark, small_dir, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    ev = read_table(spark, small_dir, "app_event")
+    purchases = F.lower(F.trim("event_type")) == "purchase"
+    ev.where(~purchases).write.parquet(f"{landing}/part_a")
+    carts.run_cart_stream(spark, landing, out, pattern="*.parquet")
+    first = carts.read_abandoned(spark, out).count()
+    # Late purchases withdraw carts; copies change nothing.
+    ev.where(purchases).unionByName(ev.where(F.col("event_id") % 7 == 0)).write.parquet(f"{landing}/part_b")
+    carts.run_cart_stream(spark, landing, out, pattern="*.parquet")
+    carts.run_cart_stream(spark, landing, out, pattern="*.parquet")
+    got = carts.read_abandoned(spark, out)
+    assert 0 < got.count() != first
+    oracle.assert_same(got, oracle.duck(small_dir), carts.STREAM_ABANDONED_CARTS_SQL)
