@@ -103,6 +103,7 @@ def erased(spark, scratch):
     events = [  # made-up events
         event(1, "signup", 0, user_id="1", email="a@example.org", note=None, total=1.5), event(2, "signup", 0, user_id=2, email="a@example.org"),
         event(3, "login", 0, user_id=1), {"event_id": 4, "event_type": "signup", "ts": START, "data": '{"user_id": 1, "em'},
+        event(5, "signup", 0, user_id=1, email=None),
     ]
     write(
         spark, scratch, app_event=events + events[:1],
@@ -118,5 +119,5 @@ def test_erasure_reaches_events_and_sets_unreadable_ones_aside(spark, scratch, e
     }
     events = [(r.event_id, json.loads(r.data)) for r in read_current(spark, f"{scratch}/out", name="app_event").orderBy("event_id").collect()]
     clean = {"user_id": "1", "note": None, "total": 1.5}
-    assert events == [(1, clean), (1, clean), (2, {"user_id": 2, "email": "a@example.org"}), (3, {"user_id": 1})]
+    assert events == [(1, clean), (1, clean), (2, {"user_id": 2, "email": "a@example.org"}), (3, {"user_id": 1}), (5, {"user_id": 1})]
     assert [r.event_id for r in read_current(spark, f"{scratch}/out", name="quarantine").collect()] == [4]
