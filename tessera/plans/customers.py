@@ -38,12 +38,17 @@ WHERE o.total_cents IS DISTINCT FROM coalesce(l.c, 0)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` products most often found in the same orders as each product."""
+    """The ``k`` products most often found in the same orders as each product.
+
+    Each pair is counted once and then seen from both of its products.
+    """
     bought = read_table(spark, data_dir, "order_item").where("quantity > 0").select("order_id", "product_id").distinct()
-    pairs = (
+    once = (
         bought.join(bought.select("order_id", F.col("product_id").alias("partner_id")), "order_id")
-        .where("product_id <> partner_id").groupBy("product_id", "partner_id").agg(F.count("*").alias("orders_together"))
+        .where("product_id < partner_id").groupBy("product_id", "partner_id").agg(F.count("*").alias("orders_together"))
     )
+    sides = F.array(F.struct("product_id", "partner_id"), F.struct(F.col("partner_id").alias("product_id"), F.col("product_id").alias("partner_id")))
+    pairs = once.select(F.explode(sides).alias("side"), "orders_together").select("side.*", "orders_together")
     best = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "partner_id")
     orders = bought.groupBy("product_id").agg(F.count("*").alias("orders"))
     return (
