@@ -52,6 +52,35 @@ def range_ordered(df: DataFrame, order: Sequence[Column], partitions: int | None
     )
 
 
+def global_position() -> Column:
+    """The position of a row placed by ``range_ordered`` among all rows."""
+    return F.shiftleft(F.col(PART), _POS_BITS) + F.col(POS)
+
+
+def earlier_max(placed: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """Add, under each name of ``values``, the largest such value among all
+    earlier rows with the same ``key``, NULL where there is none.
+
+    ``placed`` comes from ``range_ordered`` by ``key`` and an order within it.  A
+    key may span many partitions: each takes over the largest values of those
+    before it, from one row per key and partition.  The values are pinned, since
+    they are read twice.  ``key`` is never NULL.
+    """
+    rows = cut_lineage(placed.withColumns(values))
+    within = Window.partitionBy(key, PART).orderBy(POS).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(key, PART)
+        .agg(*[F.max(name).alias(name) for name in values])
+        .select(key, PART, *[F.max(name).over(across).alias(f"_sq_in_{name}") for name in values])
+    )
+    return (
+        rows.join(carried, [key, PART])
+        .withColumns({name: F.greatest(F.max(name).over(within), F.col(f"_sq_in_{name}")) for name in values})
+        .drop(*[f"_sq_in_{name}" for name in values])
+    )
+
+
 def scan_keys(order: Sequence[Column], group_by: Sequence[str] = ()) -> list[Column]:
     """The placement order ``ordered_scan`` uses: group keys, then ``order``."""
     return [F.col(g).asc_nulls_first() for g in group_by] + list(order)

@@ -304,7 +304,7 @@ def apply_student_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     Stores the new student table, one audit entry per accepted change and
     the rejected changes with their reason; returns the new table.
     """
-    replayed = cut_lineage(replay_student_changes(_student(spark, data_dir), _changes(spark, data_dir)))
+    replayed = replay_student_changes(_student(spark, data_dir), _changes(spark, data_dir))
     out_dir = out_dir or fresh_output_dir(spark, "apply_student_changes")
     final = replayed.where(F.col("_kind") == "final").select(*STUDENT_COLS, "updated_at")
     write_version(final, f"{out_dir}/student")

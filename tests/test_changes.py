@@ -119,13 +119,8 @@ def test_delete_where_keeps_unknown(spark):
     assert kept == {2, 3}
 
 
-def _brute_final(st, ch):
-    table, audit, rejected = brute.replay(st, ch)
-    return table, len(audit), len(rejected)
-
-
-@pytest.mark.parametrize("parts", [3, 11, 40])
-def test_replay_splits_hot_keys_across_partitions(spark, parts):
+@pytest.mark.parametrize("parts, hot_rows", [(3, 100), (11, 0), (40, 100), (7, 1_000_000)])
+def test_replay_splits_hot_keys_across_partitions(spark, parts, hot_rows):
     import random
 
     from tessera.operators.replay import replay_student_changes
@@ -158,15 +153,19 @@ def test_replay_splits_hot_keys_across_partitions(spark, parts):
     cdf = spark.createDataFrame(
         [tuple(c[f] for f in SCHEMAS["student_change"].fieldNames()) for c in changes], SCHEMAS["student_change"]
     )
-    out = replay_student_changes(sdf, cdf, partitions=parts).collect()
-    expected, n_audit, n_reject = _brute_final(students, changes)
+    replayed = replay_student_changes(sdf, cdf, partitions=parts, hot_rows=hot_rows)
+    assert "Python" not in replayed._jdf.queryExecution().toString()
+    out = replayed.collect()
+    expected, audit, rejected = brute.replay(students, changes)
     final = {r["student_id"]: r.asDict() for r in out if r["_kind"] == "final"}
     assert set(final) == set(expected)
     for k, row in expected.items():
         for c in ("first_name", "email", "gpa", "dept_id", "updated_at"):
             assert _nn(final[k][c]) == _nn(row[c]), (k, c)
-    assert sum(r["_kind"] == "audit" for r in out) == n_audit
-    assert sum(r["_kind"] == "reject" for r in out) == n_reject
+    values = lambda row: row and {c: row[c] for c in brute.VALUE_COLS}
+    got_audit = [(r["change_id"], r["action"], values(r["old_values"]), values(r["new_values"])) for r in out if r["_kind"] == "audit"]
+    assert sorted(got_audit, key=lambda a: a[0]) == sorted(audit, key=lambda a: a[0])
+    assert sorted((r["change_id"], r["reason"]) for r in out if r["_kind"] == "reject") == sorted(rejected)
 
 
 def test_student_history_keeps_every_version(spark, small_dir):
