@@ -19,6 +19,12 @@ NAMELESS = "unknown"
 TURNS_PER_PART = 256
 
 
+def _without_marks(said: Column) -> Column:
+    """``said`` with blanks inside turn marks, so that no text can end its own
+    turn and begin another speaker's."""
+    return F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def _rendered(turns: Column) -> Column:
     """The text of sorted turns, and the spans in it to learn from."""
 
@@ -46,7 +52,8 @@ def rotate_perspectives(
     Turns are in order of ``turn``, then speaker and text; repeated turns stay.
     A missing speaker is called ``unknown``, a missing text is empty, and rows
     without a conversation form one.  A conversation of system turns alone has
-    no perspective.  Parts keep the group that is put together small however
+    no perspective.  Turn marks within texts and names get blanks, and line ends
+    within names become blanks.  Parts keep the group that is put together small however
     long a conversation is.
     """
     rows = turns.select(
@@ -57,15 +64,16 @@ def rotate_perspectives(
         "conv", "speaker", "body", F.col("row_in_group").alias("row")
     )
     views = rows.where(F.col("speaker") != SYSTEM).select(F.col("conv").alias("seen_in"), F.col("speaker").alias("perspective")).distinct()
+    name = F.regexp_replace(_without_marks(F.col("speaker")), r"[\r\n]+", " ")
     own = F.col("speaker") == F.col("perspective")
     head = (
         F.when(own, "<|im_start|>assistant\n")
         .when(F.col("speaker") == SYSTEM, "<|im_start|>system\n")
-        .otherwise(F.concat(F.lit("<|im_start|>user name="), F.col("speaker"), F.lit("\n")))
+        .otherwise(F.concat(F.lit("<|im_start|>user name="), name, F.lit("\n")))
     )
     # The line end after a turn belongs to the next head, not to what is learned.
     head = F.concat(F.when(F.col("row") > 1, "\n").otherwise(""), head)
-    piece = F.struct("row", head.alias("head"), F.concat("body", F.lit("<|im_end|>")).alias("body"), own.alias("learn"))
+    piece = F.struct("row", head.alias("head"), F.concat(_without_marks(F.col("body")), F.lit("<|im_end|>")).alias("body"), own.alias("learn"))
     return (
         placed.join(views, F.col("conv").eqNullSafe(F.col("seen_in")))
         .groupBy("conv", "perspective", F.floor((F.col("row") - 1) / TURNS_PER_PART).alias("part"))

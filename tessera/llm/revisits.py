@@ -25,6 +25,9 @@ NOT_RENEWED = (
     "transfer-encoding", "upgrade",
 )
 
+#: What tells records apart.
+_IDENTITY = ("record_id", "canonical", "captured_at")
+
 
 def canonical_url(url: Column) -> Column:
     """Host and path without scheme, user, ``www.``, default port, fragment and
@@ -69,6 +72,13 @@ def merge_headers(stored: Column, new: Column) -> Column:
     return F.map_concat(kept, renewed)
 
 
+def _delivered_once(records: DataFrame) -> DataFrame:
+    """One row with headers and payload for every record, however often it came."""
+    content = F.struct("headers", "payload")
+    rank = F.struct(F.coalesce("payload", F.lit("")), F.to_json("headers"))
+    return records.groupBy(*_IDENTITY).agg(F.max_by(content, rank).alias("content")).select(*_IDENTITY, "content.*")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit of ``records``.
 
@@ -78,29 +88,34 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response and ``state``: ``resolved``; ``changed`` if the validators differ
     and ``unknown`` if no full response came before, both with the revisit's own
     headers and no payload.  A response of the same instant is not earlier; of
-    several at one instant the largest record_id counts.  Records without URL
-    or time resolve nothing.
+    several at one instant the largest record_id counts.  Records without id, URL
+    or time resolve nothing.  Records of one kind that share all three were
+    delivered repeatedly and count once; should they differ, the one with the
+    largest payload, then headers, in order of their text.
     """
-    r = records.where(F.col("kind").isin("response", "revisit")).withColumn("headers", _lower_names(F.col("headers")))
+    r = records.where(F.col("kind").isin("response", "revisit")).withColumns(
+        {"headers": _lower_names(F.col("headers")), "canonical": canonical_url(F.col("url"))}
+    )
     full = (F.col("kind") == "response").cast("long")
-    usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
-    order = r.where(usable).select("record_id", canonical_url(F.col("url")).alias("canonical"), "captured_at", full.alias("full"))
+    usable = F.col("canonical").isNotNull() & F.col("captured_at").isNotNull()
+    order = r.where(usable).select(*_IDENTITY, full.alias("full")).distinct()
     placed = cut_lineage(
         ordered_scan(order, [F.col("captured_at"), F.col("full"), F.col("record_id")], ["canonical"], sum_cols=["full"])
-        .select("record_id", "canonical", "full", F.col("cum_full").alias("response_no"))
+        .select(*_IDENTITY, "full", F.col("cum_full").alias("response_no"))
     )
-    earlier = placed.where("full = 1").select("canonical", "response_no", F.col("record_id").alias("response_id"))
-    found = placed.where("full = 0").join(earlier, ["canonical", "response_no"]).select("record_id", "response_id")
-    stored = r.where("kind = 'response'").select(
-        F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("payload").alias("body")
+    response = [F.col("record_id").alias("response_id"), F.col("captured_at").alias("response_at")]
+    earlier = placed.where("full = 1").select("canonical", "response_no", *response)
+    found = placed.where("full = 0").join(earlier, ["canonical", "response_no"]).drop("full", "response_no")
+    stored = _delivered_once(r.where("kind = 'response'")).select(
+        *response, "canonical", F.col("headers").alias("stored"), F.col("payload").alias("body")
     )
     joined = (
-        r.where("kind = 'revisit'").select("record_id", "url", "captured_at", "headers")
-        .join(found, "record_id", "left").join(stored, "response_id", "left")
+        _delivered_once(r.where("kind = 'revisit'").withColumn("payload", F.lit(None).cast("string"))).drop("payload")
+        .join(found, list(_IDENTITY), "left").join(stored, ["response_id", "canonical", "response_at"], "left")
     )
     valid = F.col("response_id").isNotNull() & _validated(F.col("headers"), F.col("stored"))
     return joined.select(
-        "record_id", canonical_url(F.col("url")).alias("canonical_url"), "captured_at", "response_id",
+        "record_id", F.col("canonical").alias("canonical_url"), "captured_at", "response_id",
         F.when(valid, "resolved").when(F.col("response_id").isNotNull(), "changed").otherwise("unknown").alias("state"),
         F.when(valid, merge_headers(F.col("stored"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"),
         F.when(valid, F.col("body")).alias("payload"),
