@@ -27,9 +27,6 @@ from tessera.operators.sequence import ordered_scan
 
 BUCKETS = 1 << 16
 TARGET_DOCUMENTS = 20_000
-#: Weights use the mean over a text's n-grams times this, so that length alone
-#: decides nothing.
-GRAMS = 50
 KEPT_SHARE = 0.5
 
 
@@ -81,7 +78,7 @@ def resample(docs: DataFrame, target: str, doc_id: str = "doc_id", text: str = "
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         grams = (gram_buckets(t) for t in texts.to_pylist())
-        return [pa.array([float(ratio[g].mean()) * GRAMS if len(g) else 0.0 for g in grams], pa.float64())]
+        return [pa.array([float(ratio[g].sum()) for g in grams], pa.float64())]
 
     weighted = add_columns(docs.select(F.col(doc_id).alias("doc_id"), text), [text], "log_weight double", compute)
     draw = (F.pmod(F.xxhash64("doc_id", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
