@@ -16,7 +16,8 @@ from tessera.functions import json as J
 from tessera.operators.sequence import ordered_scan
 from tessera.plans.events import parsed
 from tessera.runtime import fresh_output_dir
-from tessera.streaming.events import event_stream
+from tessera.sources.tables import arriving_files
+from tessera.streaming.events import event_stream, existing
 
 _STEPS = "event_id long, user_id long, ts timestamp_ntz, bought boolean, product_id long"
 _CARTS = (
@@ -81,10 +82,10 @@ def run_cart_stream(
 def read_abandoned(spark: SparkSession, out_dir: str, hours: int = 24) -> DataFrame:
     """Carts without a purchase within ``hours`` after their last addition, once that
     time has passed in the stream."""
-    batches = spark.read.schema("latest timestamp_ntz, batch_id long").parquet(f"{out_dir}/batches")
+    batches = existing(spark, f"{out_dir}/batches", "latest timestamp_ntz, batch_id long")
     last, latest = batches.agg(F.max("batch_id"), F.max("latest")).first()
-    users = spark.read.schema("user_id long, batch_id long").parquet(f"{out_dir}/users").where(F.col("batch_id") <= last)
-    current = spark.read.schema(_CARTS).parquet(f"{out_dir}/carts").join(
+    users = existing(spark, f"{out_dir}/users", "user_id long, batch_id long").where(F.col("batch_id") <= last)
+    current = existing(spark, f"{out_dir}/carts", _CARTS).join(
         users.groupBy("user_id").agg(F.max("batch_id").alias("batch_id")), ["user_id", "batch_id"]
     )
     deadline = F.col("last_added_at") + F.expr(f"INTERVAL {int(hours)} HOURS")
@@ -97,7 +98,7 @@ def read_abandoned(spark: SparkSession, out_dir: str, hours: int = 24) -> DataFr
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The abandoned carts after streaming the event files in ``data_dir``."""
     out_dir = out_dir or fresh_output_dir(spark, "stream_abandoned_carts")
-    run_cart_stream(spark, data_dir, out_dir)
+    run_cart_stream(spark, arriving_files(data_dir, "app_event"), out_dir, pattern="*")
     return read_abandoned(spark, out_dir)
 
 

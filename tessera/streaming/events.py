@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from tessera.plans.events import EVENT_TYPES, classify
 from tessera.runtime import fresh_output_dir
 from tessera.sources.store import spread_for_partitioned_write
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, arriving_files
 
 STREAM_COLUMNS = (
     "event_id", "event_type", "ts", "event_date", "user_id", "product_id", "order_id", "quantity", "total", "data",
@@ -31,7 +31,8 @@ STREAM_COLUMNS = (
 
 
 def event_stream(spark: SparkSession, source_dir: str, pattern: str = "app_event*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Raw events from Parquet files arriving in ``source_dir``."""
+    """Raw events from Parquet files arriving in ``source_dir``, at any depth, whose
+    own names match ``pattern``.  ``source_dir`` may hold wildcards."""
     reader = (
         spark.readStream.schema(SCHEMAS["app_event"])
         .option("pathGlobFilter", pattern)
@@ -42,7 +43,8 @@ def event_stream(spark: SparkSession, source_dir: str, pattern: str = "app_event
     return reader.parquet(source_dir)
 
 
-def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, empty until the first batch has written it."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
@@ -70,8 +72,8 @@ def _ingest_batch(clean_dir: str, quarantine_dir: str):
         spark = batch.sparkSession
         c = classify(batch.dropDuplicates(["event_id"])).withColumn("event_date", F.to_date("ts")).persist()
         dates = _batch_dates(c)
-        seen_clean = _existing(spark, clean_dir, _CLEAN_SCHEMA).where(F.col("event_date").isin(dates)).select("event_id")
-        seen_bad = _existing(spark, quarantine_dir, _QUARANTINE_SCHEMA).where(F.col("event_date").isin(dates)).select("event_id")
+        seen_clean = existing(spark, clean_dir, _CLEAN_SCHEMA).where(F.col("event_date").isin(dates)).select("event_id")
+        seen_bad = existing(spark, quarantine_dir, _QUARANTINE_SCHEMA).where(F.col("event_date").isin(dates)).select("event_id")
         v = F.col("_v")
         from tessera.functions import json as J
 
@@ -107,14 +109,14 @@ def run_ingest_stream(
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _existing(spark, f"{out_dir}/clean", _CLEAN_SCHEMA).select(*STREAM_COLUMNS)
+    return existing(spark, f"{out_dir}/clean", _CLEAN_SCHEMA).select(*STREAM_COLUMNS)
 
 
 def stream_ingest_app_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The event load as a stream over the event files in ``data_dir``;
     returns the clean events written so far."""
     out_dir = out_dir or fresh_output_dir(spark, "stream_ingest_app_events")
-    run_ingest_stream(spark, data_dir, out_dir)
+    run_ingest_stream(spark, arriving_files(data_dir, "app_event"), out_dir, pattern="*")
     return read_ingested(spark, out_dir)
 
 
@@ -156,10 +158,10 @@ def _count_batch(seen_dir: str, hourly_dir: str):
             F.col("type_key").alias("event_type"), "user_id", F.to_date("ts").alias("event_date"),
         ).persist()
         dates = _batch_dates(rows)
-        seen = _existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
+        seen = existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
         spread_for_partitioned_write(rows.join(seen.select("event_id"), "event_id", "left_anti"), "event_date").write.mode("append").partitionBy("event_date").parquet(seen_dir)
         touched = rows.select("hour_start", "event_type", "event_date").distinct()
-        store = _existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
+        store = existing(spark, seen_dir, _SEEN_SCHEMA).where(F.col("event_date").isin(dates))
         counts = (
             store.join(touched, ["hour_start", "event_type", "event_date"], "left_semi")
             .groupBy("hour_start", "event_type")
@@ -187,7 +189,7 @@ def run_count_stream(
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current hourly counts: the latest recomputation of each (hour, type)."""
-    h = _existing(spark, f"{out_dir}/hourly", _HOURLY_SCHEMA)
+    h = existing(spark, f"{out_dir}/hourly", _HOURLY_SCHEMA)
     return h.groupBy("hour_start", "event_type").agg(
         F.max_by(F.struct("events", "users"), F.col("batch_id")).alias("c")
     ).select("hour_start", "event_type", "c.events", "c.users")
@@ -197,7 +199,7 @@ def stream_event_type_counts(spark: SparkSession, data_dir: str, out_dir: str |
     """Hourly distinct events and users per event type, kept current as the
     event files in ``data_dir`` stream in."""
     out_dir = out_dir or fresh_output_dir(spark, "stream_event_type_counts")
-    run_count_stream(spark, data_dir, out_dir)
+    run_count_stream(spark, arriving_files(data_dir, "app_event"), out_dir, pattern="*")
     return read_hourly(spark, out_dir)
 
 

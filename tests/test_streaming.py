@@ -1,6 +1,7 @@
 """Streaming jobs: files arrive over time, the job stops and restarts from its
 checkpoint, and the final result equals the batch statement of it."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -56,3 +57,14 @@ def test_abandoned_carts_stream_restart(spark, small_dir, scratch):
     got = carts.read_abandoned(spark, out)
     assert 0 < got.count() != first
     oracle.assert_same(got, oracle.duck(small_dir), carts.STREAM_ABANDONED_CARTS_SQL)
+
+
+@pytest.mark.parametrize("query, sql", [
+    (carts.stream_abandoned_carts, carts.STREAM_ABANDONED_CARTS_SQL),
+    (S.stream_ingest_app_events, S.STREAM_INGEST_APP_EVENTS_SQL),
+    (S.stream_event_type_counts, S.STREAM_EVENT_TYPE_COUNTS_SQL),
+])
+def test_event_streams_read_tables_stored_as_folders(spark, small_dir, scratch, query, sql):
+    assert query(spark, scratch).isEmpty()
+    read_table(spark, small_dir, "app_event").repartition(3).write.parquet(f"{scratch}/app_event.parquet")
+    oracle.assert_same(query(spark, scratch), oracle.duck(small_dir), sql)
