@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import norm
 from tessera.runtime import fresh_output_dir
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, arriving_files
+from tessera.streaming.events import existing
+
+_STATUS = "order_id long, current struct<changed_at: timestamp_ntz, history_id: long, status: string>, changes long, batch_id long"
 
 
 def _append(store: str):
@@ -33,7 +36,11 @@ def run_status_stream(
     spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None,
     pattern: str = "order_status_history*.parquet",
 ) -> None:
-    """Process every file that has arrived, resuming from the checkpoint."""
+    """Process every file that has arrived, resuming from the checkpoint.
+
+    Files count at any depth if their own names match ``pattern``; ``source_dir`` may
+    hold wildcards.
+    """
     reader = (
         spark.readStream.schema(SCHEMAS["order_status_history"])
         .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
@@ -49,7 +56,7 @@ def run_status_stream(
 def read_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per order with its current status and number of changes."""
     return (
-        spark.read.parquet(f"{out_dir}/status").dropDuplicates(["order_id", "batch_id"])
+        existing(spark, f"{out_dir}/status", _STATUS).dropDuplicates(["order_id", "batch_id"])
         .groupBy("order_id").agg(F.max("current").alias("current"), F.sum("changes").alias("changes"))
         .select("order_id", "current.status", "current.changed_at", "changes")
     )
@@ -58,7 +65,7 @@ def read_status(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The status of all orders after streaming the history in ``data_dir``."""
     out_dir = out_dir or fresh_output_dir(spark, "stream_order_status")
-    run_status_stream(spark, data_dir, out_dir)
+    run_status_stream(spark, arriving_files(data_dir, "order_status_history"), out_dir, pattern="*")
     return read_status(spark, out_dir)
 
 

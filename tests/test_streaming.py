@@ -8,6 +8,7 @@ import oracle
 from tessera.sources.tables import read_table
 from tessera.streaming import carts
 from tessera.streaming import events as S
+from tessera.streaming import orders
 
 
 def test_ingest_stream_restart(spark, small_dir, scratch):
@@ -68,3 +69,9 @@ def test_event_streams_read_tables_stored_as_folders(spark, small_dir, scratch,
     assert query(spark, scratch).isEmpty()
     read_table(spark, small_dir, "app_event").repartition(3).write.parquet(f"{scratch}/app_event.parquet")
     oracle.assert_same(query(spark, scratch), oracle.duck(small_dir), sql)
+
+
+def test_order_stream_reads_tables_stored_as_folders(spark, small_dir, scratch):
+    assert orders.stream_order_status(spark, scratch).isEmpty()
+    read_table(spark, small_dir, "order_status_history").repartition(3).write.parquet(f"{scratch}/order_status_history.parquet")
+    oracle.assert_same(orders.stream_order_status(spark, scratch), oracle.duck(small_dir), orders.STREAM_ORDER_STATUS_SQL)
