@@ -4,6 +4,7 @@ All turns and records are made up for the tests."""
 import numpy as np
 
 from tessera.llm import cover_tree, perspectives, revisits
+from tessera.runtime import cut_lineage
 
 
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
@@ -31,6 +32,15 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert cover_tree.near_duplicates(df.limit(0)).isEmpty()
 
 
+def test_trees_meet_without_copies_in_a_shuffle(spark):
+    rows = [(8, i, b"", b"", b"", []) for i in range(40)] + [(16, 0, b"", b"", b"", [])]
+    schema = "width int, block long, ids binary, weights binary, points binary, levels array<binary>"
+    pairs = cover_tree.tree_pairs(cut_lineage(spark.createDataFrame(rows, schema).repartition(5)))
+    assert pairs.count() == 40 * 41 // 2 + 1
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_cover_tree_levels_are_nested_and_cover_their_points():
     rng = np.random.default_rng(8)
     points = rng.standard_normal((300, 4))
