@@ -14,6 +14,12 @@ from tessera.runtime import cut_lineage, kept_output_dir
 from tessera.sources.store import read_current, write_together
 from tessera.sources.tables import read_table
 
+#: Purchases whose candidates one task adds up: 100 times as many rows.
+TASK_PURCHASES = 20_000
+#: Catalogues up to this size are sent to all tasks with each product's likes, 3 KB
+#: a product.  For larger ones, candidates go through a shuffle.
+SENT_PRODUCTS = 50_000
+
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and for how much every
@@ -139,11 +145,20 @@ def recommend_products(spark: SparkSession, data_dir: str, k: int = 10, neighbou
     nearest = Window.partitionBy("product_id").orderBy(F.col("likeness").desc(), "other_id")
     alike = (
         mirrored.join(active.select(other), "other_id").withColumn("_near", F.row_number().over(nearest))
-        .where(F.col("_near") <= neighbours).select("product_id", "other_id", "likeness")
+        .where(F.col("_near") <= neighbours).groupBy("product_id")
+        .agg(F.collect_list(F.struct("other_id", "likeness")).alias("alike"))
     )
+    if active.count() <= SENT_PRODUCTS:
+        alike = F.broadcast(alike)
+    # Each customer's candidates are many times what they bought, so they are made
+    # and added up where the customer is.
+    bought = bought.repartition(max(1, bought.count() // TASK_PURCHASES), "customer_id")
+    itself = F.array(F.struct(other, F.lit(None).cast("double").alias("likeness")))
+    candidates = F.concat(itself, F.coalesce("alike", F.array().cast("array<struct<other_id: bigint, likeness: double>>")))
     offers = (
-        bought.join(alike, "product_id").groupBy("customer_id", "other_id").agg(F.sum("likeness").alias("score"))
-        .join(bought.select("customer_id", other), ["customer_id", "other_id"], "left_anti")
+        bought.join(alike, "product_id", "left").select("customer_id", F.inline(candidates))
+        .groupBy("customer_id", "other_id").agg(F.sum("likeness").alias("score"), F.bool_or(F.isnull("likeness")).alias("owned"))
+        .where("not owned")
     )
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "other_id")
     chosen = (

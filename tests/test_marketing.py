@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import re
 
 import numpy as np
 import pytest
@@ -57,6 +58,15 @@ def test_offers_come_from_a_customers_own_group(spark, scratch):
     assert np.mean(own) > 0.9
 
 
+def test_candidates_are_added_up_without_a_shuffle(spark, small_dir, monkeypatch):
+    offers = marketing.recommend_products(spark, small_dir)
+    moved = r"hashpartitioning\(customer_id#\d+L?, other_id"
+    assert not re.search(moved, offers._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(marketing, "SENT_PRODUCTS", 0)
+    monkeypatch.setattr(marketing, "TASK_PURCHASES", 100)
+    assert sorted(offers.collect()) == sorted(marketing.recommend_products(spark, small_dir).collect())
+
+
 def test_few_products_leave_fewer_offers(spark, scratch):
     write(
         spark, scratch, product=[{"product_id": i, "product_name": "p", "price_cents": 1, "is_active": True} for i in range(4)],
