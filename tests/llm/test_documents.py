@@ -324,13 +324,27 @@ def test_scores_count_words_over_all_training_texts(spark, copies):
 def test_model_knows_tokens_of_texts_outside_its_sample(spark):
     rng = random.Random(8)
     rows = [(i, random_text(rng, 40), True) for i in range(100)]
-    # Too long to be drawn for the sample.
+    # Words that only one, very long text has.
     rows += [(200, "music garden " * 4000, True), (201, "music garden music garden", False), (202, "window doctor window doctor", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
     got = {r.doc_id: r.score for r in scoring.score_texts(docs, "learn", vocabulary()).collect()}
     assert got[201] > got[202] + 4
 
 
+def test_model_learns_from_long_texts_as_from_short_ones(spark):
+    rng = random.Random(9)
+    phrases = [random_text(rng, 6) for _ in range(30)]
+    short = [" ".join(rng.choices(phrases, k=40)) for _ in range(300)]
+    new = " ".join(rng.choices(phrases, k=40))
+
+    def score(texts: list[str]) -> float:
+        rows = [(i, t, True) for i, t in enumerate(texts)] + [(1000, new, False)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+        return scoring.score_texts(docs, "learn", vocabulary()).where("doc_id = 1000").first().score
+
+    assert score([" ".join(short[i : i + 30]) for i in range(0, 300, 30)]) == pytest.approx(score(short), rel=0.05)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard_join.similar_documents(docs).isEmpty()
